@@ -14,8 +14,12 @@ TAB = "\t"
 
 
 def strip_cr(line: Column) -> Column:
-    """Remove exactly one carriage return at the very end of the line, if there is one."""
-    return F.regexp_replace(line, "\r\\z", "")
+    """Remove exactly one carriage return at the very end of the line, if there is one.
+
+    Written with ``endswith`` and ``substring`` rather than a regular expression, which is
+    several times slower per line.
+    """
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def tab_fields(line: Column) -> Column:

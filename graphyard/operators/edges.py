@@ -2,10 +2,10 @@
 
 Every round of an iterative graph algorithm joins the current vertex state to the edges on
 ``src``. Shuffling the whole edge table each round would dominate the cost, so the index
-hash-partitions the edges by source once and keeps them; each round then only moves the
-(much smaller) state to the same partitioning.
+writes the edges once as a table bucketed by source; the per-round state is bucketed the same
+way, so the join reads both sides in place and no edge is shuffled again.
 
-Partitioning by source alone would put every edge of a hub into one task. Sources whose
+Bucketing by source alone would put every edge of a hub into one task. Sources whose
 out-degree exceeds an even share of one partition (``edges / partitions``) are therefore
 split off: their edges are spread round-robin over all partitions, and the state rows of those
 sources are broadcast to them. The number of such heavy sources is at most the number of
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphyard.session import keep
+from graphyard.session import store
 
 
 def shuffle_partitions(spark) -> int:
@@ -28,7 +28,7 @@ def shuffle_partitions(spark) -> int:
 
 
 class EdgeIndex:
-    """Edges partitioned by their source key, with heavy sources spread out.
+    """Edges bucketed by their source key, with heavy sources spread out.
 
     ``keys`` are the edge columns that identify the source side: ``("src",)`` normally, or a
     group column plus ``src`` when several graphs over the same vertices are run at once.
@@ -39,23 +39,24 @@ class EdgeIndex:
         spark = edges.sparkSession
         self.keys = list(keys)
         self.partitions = partitions or shuffle_partitions(spark)
-        degrees = keep(edges.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("out_edges")))
+        self.columns = edges.columns
+        degrees = store(edges.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("out_edges")),
+                        tag="degrees")
         total, = degrees.agg(F.coalesce(F.sum("out_edges"), F.lit(0))).first()
         self.edge_count = int(total)
         threshold = max(self.edge_count // self.partitions, 1)
         # At most `partitions` sources can each hold more than 1/partitions of all edges.
-        heavy = degrees.where(F.col("out_edges") > threshold).select(*self.keys)
-        self.heavy_keys = keep(heavy)
+        self.heavy_keys = store(degrees.where(F.col("out_edges") > threshold).select(*self.keys),
+                                tag="heavy")
         self.heavy_count = self.heavy_keys.count()
         if self.heavy_count:
             light = edges.join(F.broadcast(self.heavy_keys), self.keys, "left_anti")
             spread = edges.join(F.broadcast(self.heavy_keys), self.keys, "left_semi")
-            self.heavy = keep(spread.repartition(self.partitions))
+            self.heavy = store(spread.repartition(self.partitions), tag="heavy_edges")
         else:
             light = edges
             self.heavy = None
-        self.light = keep(light.repartition(self.partitions, *self.keys))
-        self.columns = edges.columns
+        self.light = store(light, self.keys, self.partitions, tag="edges", repartition=True)
 
     def join_sources(self, state: DataFrame, on: Sequence[str] = ("id",)) -> DataFrame:
         """Inner join of the edges with ``state`` where edge ``keys`` equal state ``on``.
@@ -68,15 +69,9 @@ class EdgeIndex:
             if k != o:
                 renamed = renamed.withColumnRenamed(o, k)
         state_cols = [c for c in renamed.columns if c not in self.keys]
-        light = self.light.join(renamed, self.keys, "inner")
+        light = self.light.join(renamed, self.keys, "inner").select(*self.columns, *state_cols)
         if self.heavy is None:
-            return light.select(*self.columns, *state_cols)
+            return light
         hot_state = renamed.join(F.broadcast(self.heavy_keys), self.keys, "left_semi")
         hot = self.heavy.join(F.broadcast(hot_state), self.keys, "inner")
-        return (light.select(*self.columns, *state_cols)
-                .unionByName(hot.select(*self.columns, *state_cols)))
-
-    def release(self) -> None:
-        for df in (self.light, self.heavy, self.heavy_keys):
-            if df is not None:
-                df.unpersist()
+        return light.unionByName(hot.select(*self.columns, *state_cols))

@@ -6,10 +6,11 @@ vertices whose label changed in the round before offer an extended label along t
 out-edges; each vertex keeps the best offer if it beats its label; the loop ends when nothing
 changes. Only changed vertices send, so late rounds touch few edges.
 
-A round is one join of the changed vertices with the edge index, one aggregation by
-destination (with map-side partial aggregation, so a hub that receives a large share of all
-edges costs one row per task before the shuffle), and one join of the per-destination offers
-with the state. The state is checkpointed every round.
+A round is one join of the changed vertices with the edge index (both bucketed by vertex, so
+neither is shuffled), one aggregation by destination (with map-side partial aggregation, so a
+hub that receives a large share of all edges costs one row per task before the shuffle), and
+one join of the per-destination offers with the state. Every round's state is written as a
+bucketed table under the checkpoint folder, which cuts the lineage and keeps it partitioned.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphyard.operators.edges import EdgeIndex
-from graphyard.session import settle
+from graphyard.session import store
 
 
 class NegativeCycleError(RuntimeError):
@@ -50,7 +51,8 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
     better = (lambda new, old: new < old) if order == "min" else (lambda new, old: new > old)
     merge = F.min if order == "min" else F.max
 
-    state = state.select(*keys, "label")
+    on = [("id" if k == "src" else k) for k in index.keys]
+    state = store(state.select(*keys, "label"), on, index.partitions, tag="labels", repartition=True)
     frontier = senders if senders is not None else state.where(F.col("label").isNotNull())
     frontier = frontier.select(*keys, "label")
     rounds = 0
@@ -58,7 +60,7 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
         if max_rounds is not None and rounds >= max_rounds:
             raise on_limit(limit_message)
         rounds += 1
-        joined = index.join_sources(frontier, on=[("id" if k == "src" else k) for k in index.keys])
+        joined = index.join_sources(frontier, on=on)
         offers = (
             joined.select(*group, F.col("dst").alias("id"), extend().alias("offer"))
             .where(F.col("offer").isNotNull())
@@ -74,7 +76,8 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
         aggs = [F.count(F.when(F.col("changed"), 1))]
         if alarm is not None:
             aggs.append(F.count(F.when(F.col("changed") & alarm, 1)))
-        state, values = settle(new_state, *aggs)
+        state = store(new_state, on, index.partitions, tag="labels")
+        values = state.agg(*aggs).first()
         if alarm is not None and values[1]:
             raise NegativeCycleError("a cycle of negative total weight is reachable")
         if not values[0]:

@@ -57,6 +57,35 @@ def settle(df: DataFrame, *aggregates) -> tuple[DataFrame, list]:
     return stored, values
 
 
+_catalog_tables: list[str] = []
+
+
+def store(df: DataFrame, keys: list[str] | tuple[str, ...] = (), partitions: int | None = None,
+          tag: str = "table", repartition: bool = False) -> DataFrame:
+    """Write ``df`` as a parquet table under the checkpoint folder and return it read back.
+
+    With ``keys``, the table is bucketed by them into ``partitions`` buckets. Spark then knows
+    the table is hash-partitioned by those keys, so joins and aggregations on them read it in
+    place instead of shuffling it again, in every later round. ``repartition`` first shuffles
+    ``df`` by the keys so that each bucket is one file; leave it off when ``df`` already comes
+    out of a shuffle on the keys.
+    """
+    spark = df.sparkSession
+    name = f"graphyard_{tag}_{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/tables/{name}"
+    if keys:
+        parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if repartition:
+            df = df.repartition(parts, *keys)
+        df.write.format("parquet").option("path", path).bucketBy(parts, *keys).saveAsTable(name)
+        table = spark.table(name)
+        _catalog_tables.append(name)
+    else:
+        df.write.format("parquet").save(path)
+        table = spark.read.parquet(path)
+    return table
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Store a table that several later rounds read, such as an edge index, reliably."""
     stored, _ = settle(df)
