@@ -183,3 +183,112 @@ def hub_hop_distances(spark: SparkSession, folder: str) -> DataFrame:
     if hub is None:
         return g.vertices.select("id", F.lit(None).cast("int").alias("hops"))
     return hop_counts(g, hub)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the tables
+# ``article_lines`` and ``link_lines``. Each constant names the result it computes.
+
+_LINE_FIELDS = """
+article_fields AS (
+  SELECT line, string_split(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1]
+                                 ELSE line END, chr(9)) AS f
+  FROM article_lines),
+link_clean AS (
+  SELECT line, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS l
+  FROM link_lines),
+link_fields AS (
+  SELECT line, string_split(l, chr(9)) AS f, contains(l, chr(9)) AS tabbed FROM link_clean),
+articles AS (
+  SELECT f[1] AS id, min(f[2]) AS name FROM article_fields WHERE f[1] <> '' GROUP BY f[1]),
+links AS (
+  SELECT f[1] AS src, f[2] AS dst FROM link_fields
+  WHERE f[1] IN (SELECT id FROM articles) AND f[2] IN (SELECT id FROM articles)),
+degree_in AS (SELECT dst AS id, count(*) AS n FROM links GROUP BY dst),
+degree_out AS (SELECT src AS id, count(*) AS n FROM links GROUP BY src),
+link_degree AS (
+  SELECT a.id, coalesce(i.n, 0)::BIGINT AS in_degree, coalesce(o.n, 0)::BIGINT AS out_degree
+  FROM articles a LEFT JOIN degree_in i ON i.id = a.id LEFT JOIN degree_out o ON o.id = a.id)"""
+
+_RANK_RECURSION = """
+shares AS (
+  SELECT src, dst, 1::DOUBLE / count(*) OVER (PARTITION BY src) AS share FROM links
+  UNION ALL SELECT id, id, 0::DOUBLE FROM articles),
+settings(d, di) AS (VALUES {settings}),
+r(d, di, k, id, x) AS (
+  SELECT d, di, 0, id, 1::DOUBLE FROM articles, settings
+  UNION ALL
+  SELECT d, di, k + 1, dst, (1 - d) + d * sum(x * share)
+  FROM r JOIN shares ON src = id WHERE k < {max_k} GROUP BY d, di, k, dst),
+snap AS (
+  SELECT di * {span} + (k - {min_k}) + 1 AS step, d::DOUBLE AS damping, k AS iterations, id,
+         x * count(*) OVER (PARTITION BY d, k) / sum(x) OVER (PARTITION BY d, k) AS pagerank
+  FROM r WHERE k BETWEEN {min_k} AND {max_k}),
+grid AS (
+  SELECT step, damping, iterations, sum(pagerank) AS score FROM (
+    SELECT *, row_number() OVER (PARTITION BY step ORDER BY pagerank DESC, id) AS pos FROM snap)
+  WHERE pos <= 10 GROUP BY step, damping, iterations),
+changes AS (
+  SELECT *, abs(score - lag(score) OVER (ORDER BY step)) / lag(score) OVER (ORDER BY step) AS rel_change
+  FROM grid),
+best AS (SELECT * FROM changes ORDER BY rel_change ASC NULLS LAST, step LIMIT 1)"""
+
+_DEFAULT_RANKS = "WITH RECURSIVE" + _LINE_FIELDS + "," + _RANK_RECURSION.format(
+    settings="(0.85, 0)", max_k=10, min_k=10, span=1)
+_GRID_RANKS = "WITH RECURSIVE" + _LINE_FIELDS + "," + _RANK_RECURSION.format(
+    settings="(0.75, 0), (0.85, 1), (0.90, 2)", max_k=14, min_k=8, span=7)
+
+READ_VERTICES_SQL = "WITH" + _LINE_FIELDS + "\nSELECT f[1] AS id, f[2] AS name FROM article_fields"
+READ_EDGES_SQL = "WITH" + _LINE_FIELDS + "\nSELECT f[1] AS src, f[2] AS dst FROM link_fields"
+ARTICLE_TABLE_SQL = "WITH" + _LINE_FIELDS + "\nSELECT id, name FROM articles"
+ARTICLE_REJECTS_SQL = "WITH" + _LINE_FIELDS + "\nSELECT line FROM article_fields WHERE f[1] = ''"
+LINK_TABLE_SQL = "WITH" + _LINE_FIELDS + """
+SELECT f[1] AS src, f[2] AS dst, count(*)::BIGINT AS lines FROM link_fields
+WHERE tabbed AND f[1] <> '' AND f[2] <> '' GROUP BY f[1], f[2]"""
+LINK_REJECTS_SQL = "WITH" + _LINE_FIELDS + """
+SELECT line, CASE WHEN NOT tabbed THEN 'one_field' ELSE 'empty_id' END AS reason FROM link_fields
+WHERE NOT tabbed OR f[1] = '' OR f[2] = ''"""
+LINK_IN_COUNTS_SQL = "WITH" + _LINE_FIELDS + """
+SELECT f[2] AS id, count(*)::BIGINT AS lines FROM link_fields
+WHERE tabbed AND f[1] <> '' AND f[2] <> '' GROUP BY f[2]"""
+ARTICLE_TITLE_CONFLICTS_SQL = "WITH" + _LINE_FIELDS + """
+SELECT f[1] AS id, count(DISTINCT f[2])::BIGINT AS titles FROM article_fields
+WHERE f[1] <> '' AND f[2] IS NOT NULL GROUP BY f[1] HAVING count(DISTINCT f[2]) > 1"""
+DEFAULT_RANKS_SQL = _DEFAULT_RANKS + """
+SELECT s.id, a.name, s.pagerank FROM snap s JOIN articles a ON a.id = s.id"""
+TOP_RANKED_ARTICLES_SQL = DEFAULT_RANKS_SQL + "\nORDER BY pagerank DESC, id LIMIT 10"
+TOP_RANK_SUM_SQL = _DEFAULT_RANKS + "\nSELECT score FROM grid"
+GRID_SCORES_SQL = _GRID_RANKS + "\nSELECT step::INT AS step, damping, iterations::INT AS iterations, score FROM grid"
+GRID_CHANGES_SQL = _GRID_RANKS + """
+SELECT step::INT AS step, damping, iterations::INT AS iterations, score, rel_change FROM changes"""
+MOST_STABLE_SETTING_SQL = _GRID_RANKS + "\nSELECT damping, iterations::INT AS iterations, rel_change FROM best"
+GRID_SNAPSHOTS_SQL = _GRID_RANKS + """
+SELECT step::INT AS step, damping, iterations::INT AS iterations, id, pagerank FROM snap"""
+TUNED_TOP_ARTICLES_SQL = _GRID_RANKS + """
+SELECT s.id, a.name, s.pagerank FROM snap s JOIN articles a ON a.id = s.id
+WHERE s.step = (SELECT step FROM best) ORDER BY s.pagerank DESC, s.id LIMIT 10"""
+LINK_DEGREES_SQL = "WITH" + _LINE_FIELDS + "\nSELECT * FROM link_degree"
+TOP_LINKED_ARTICLES_SQL = "WITH" + _LINE_FIELDS + """
+SELECT d.id, a.name, d.in_degree FROM link_degree d JOIN articles a ON a.id = d.id
+ORDER BY d.in_degree DESC, d.id LIMIT 10"""
+DANGLING_ARTICLES_SQL = "WITH" + _LINE_FIELDS + """
+SELECT id, name FROM articles WHERE id NOT IN (SELECT src FROM links)"""
+ORPHAN_LINKS_SQL = "WITH" + _LINE_FIELDS + """
+SELECT src, dst, lines, CASE WHEN s IS NULL AND d IS NULL THEN 'both' WHEN s IS NULL THEN 'src'
+                             ELSE 'dst' END AS missing
+FROM (SELECT f[1] AS src, f[2] AS dst, count(*)::BIGINT AS lines FROM link_fields
+      WHERE tabbed AND f[1] <> '' AND f[2] <> '' GROUP BY f[1], f[2]) c
+LEFT JOIN (SELECT id AS s FROM articles) ON s = src
+LEFT JOIN (SELECT id AS d FROM articles) ON d = dst
+WHERE s IS NULL OR d IS NULL"""
+PARALLEL_LINKS_SQL = "WITH" + _LINE_FIELDS + """
+SELECT src, dst, count(*)::BIGINT AS lines FROM links GROUP BY src, dst HAVING count(*) > 1"""
+SELF_LINKS_SQL = "WITH" + _LINE_FIELDS + """
+SELECT src AS id, count(*)::BIGINT AS lines FROM links WHERE src = dst GROUP BY src"""
+HUB_HOPS_SQL = "WITH RECURSIVE" + _LINE_FIELDS + """,
+hub AS (SELECT id FROM link_degree ORDER BY in_degree DESC, id LIMIT 1),
+h(id, hops) USING KEY (id) AS (
+  SELECT id, 0 FROM hub
+  UNION ALL
+  SELECT l.dst, min(h.hops + 1) FROM h JOIN links l ON l.src = h.id
+  LEFT JOIN recurring.h old ON old.id = l.dst WHERE old.id IS NULL GROUP BY l.dst)
+SELECT a.id, h.hops::INT AS hops FROM articles a LEFT JOIN h ON h.id = a.id"""

@@ -211,3 +211,139 @@ def unreachable_places(spark: SparkSession, folder: str) -> DataFrame:
 def place_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming and outgoing route counts of every place."""
     return structure.degrees(_place_graph(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the tables
+# ``places`` and ``routes``. Each constant names the result it computes.
+
+_PLACE_GRAPH = """
+pe AS (
+  SELECT src, dst, weight FROM routes
+  WHERE src IN (SELECT id FROM places) AND dst IN (SELECT id FROM places)),
+ce AS (SELECT src, dst, weight::BIGINT AS weight FROM pe WHERE weight IS NOT NULL),
+origin AS (SELECT min(id) AS id FROM places),
+offers AS (
+  SELECT e.dst AS id, max(s.value) AS msg FROM pe e
+  JOIN places s ON s.id = e.src JOIN places d ON d.id = e.dst
+  WHERE s.value IS NOT NULL AND (d.value IS NULL OR s.value > d.value) GROUP BY e.dst)"""
+
+_COSTS = """
+c(id, cost) USING KEY (id) AS (
+  SELECT id, 0::BIGINT FROM origin
+  UNION ALL
+  SELECT e.dst, min(c.cost + e.weight) FROM c JOIN ce e ON e.src = c.id
+  LEFT JOIN recurring.c old ON old.id = e.dst
+  WHERE old.id IS NULL OR c.cost + e.weight < old.cost GROUP BY e.dst),
+costs AS (SELECT p.id, c.cost FROM places p LEFT JOIN c ON c.id = p.id)"""
+
+_ROUTES = """
+rt(id, best) USING KEY (id) AS (
+  SELECT id, {'cost': 0::BIGINT, 'path': [id]} FROM origin
+  UNION ALL
+  SELECT e.dst, min({'cost': rt.best.cost + e.weight, 'path': list_append(rt.best.path, e.dst)})
+  FROM rt JOIN ce e ON e.src = rt.id LEFT JOIN recurring.rt old ON old.id = e.dst
+  WHERE old.id IS NULL OR rt.best.cost + e.weight < old.best.cost GROUP BY e.dst),
+routes_found AS (
+  SELECT p.id, rt.best.cost AS cost, coalesce(rt.best.path, []::BIGINT[]) AS path
+  FROM places p LEFT JOIN rt ON rt.id = p.id),
+route_labels AS (
+  SELECT r.id, coalesce(l.labels, []::VARCHAR[]) AS path_labels FROM routes_found r
+  LEFT JOIN (SELECT u.id, list(p.label ORDER BY u.pos) AS labels
+             FROM (SELECT id, unnest(path) AS element, generate_subscripts(path, 1) AS pos
+                   FROM routes_found) u
+             LEFT JOIN places p ON p.id = u.element GROUP BY u.id) l ON l.id = r.id)"""
+
+_SPREAD = """
+s(id, value) USING KEY (id) AS (
+  SELECT id, value FROM places
+  UNION ALL
+  SELECT e.{to}, {agg}(s.value) FROM s JOIN pe e ON e.{fr} = s.id
+  JOIN recurring.s old ON old.id = e.{to}
+  WHERE s.value IS NOT NULL AND (old.value IS NULL OR s.value {cmp} old.value) GROUP BY e.{to})"""
+
+FILLED_PLACES_SQL = """
+SELECT id, label, value FROM places
+UNION ALL
+SELECT id, NULL, 1 FROM (SELECT src AS id FROM routes UNION SELECT dst FROM routes)
+WHERE id NOT IN (SELECT id FROM places)"""
+SEEDED_ROUTE_STATE_SQL = """
+SELECT id, CASE WHEN id = (SELECT min(id) FROM places) THEN 0::BIGINT END AS cost,
+       CASE WHEN id = (SELECT min(id) FROM places) THEN [id] ELSE []::BIGINT[] END AS path
+FROM places"""
+ROUTE_TRIPLETS_SQL = "WITH" + _PLACE_GRAPH + """
+SELECT e.src, e.dst, e.weight, s.label AS src_label, s.value AS src_value, d.label AS dst_label,
+       d.value AS dst_value
+FROM pe e JOIN places s ON s.id = e.src JOIN places d ON d.id = e.dst"""
+DOMINATING_ROUTES_SQL = "WITH" + _PLACE_GRAPH + """
+SELECT e.src, e.dst, s.value FROM pe e JOIN places s ON s.id = e.src JOIN places d ON d.id = e.dst
+WHERE s.value IS NOT NULL AND (d.value IS NULL OR s.value > d.value)"""
+MAX_MESSAGES_SQL = "WITH" + _PLACE_GRAPH + "\nSELECT id, msg FROM offers"
+UPDATED_VALUES_SQL = "WITH" + _PLACE_GRAPH + """
+SELECT p.id, CASE WHEN o.msg IS NULL THEN p.value ELSE greatest(coalesce(p.value, o.msg), o.msg) END AS value
+FROM places p LEFT JOIN offers o ON o.id = p.id"""
+RELAXING_ROUTES_SQL = "WITH" + _PLACE_GRAPH + """
+SELECT e.src, e.dst, s.value::BIGINT + e.weight AS cost
+FROM ce e JOIN places s ON s.id = e.src JOIN places d ON d.id = e.dst
+WHERE s.value IS NOT NULL AND (d.value IS NULL OR d.value > s.value::BIGINT + e.weight)"""
+CHEAPEST_COSTS_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + "," + _COSTS + "\nSELECT id, cost FROM costs"
+LABELLED_COSTS_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + "," + _COSTS + """
+SELECT c.id, c.cost, p.label FROM costs c JOIN places p ON p.id = c.id"""
+CHEAPEST_ROUTES_SQL = ("WITH RECURSIVE" + _PLACE_GRAPH + "," + _ROUTES
+                       + "\nSELECT id, cost, path FROM routes_found")
+ROUTE_LABELS_SQL = ("WITH RECURSIVE" + _PLACE_GRAPH + "," + _ROUTES
+                    + "\nSELECT id, path_labels FROM route_labels")
+COST_REPORT_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + "," + _COSTS + """
+SELECT c.id, 'Minimum cost to get from ' || coalesce((SELECT label FROM places WHERE id = (SELECT id FROM origin)), 'null')
+       || ' to ' || coalesce(p.label, 'null') || ' is ' || coalesce(c.cost::VARCHAR, 'unreachable') AS line
+FROM costs c JOIN places p ON p.id = c.id"""
+ROUTE_REPORT_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + "," + _ROUTES + """
+SELECT r.id, 'Minimum cost to get from ' || coalesce((SELECT label FROM places WHERE id = (SELECT id FROM origin)), 'null')
+       || ' to ' || coalesce(p.label, 'null') || ' is ['
+       || array_to_string(list_transform(l.path_labels, lambda x: coalesce(x, 'null')), ', ')
+       || '] with cost ' || coalesce(r.cost::VARCHAR, 'unreachable') AS line
+FROM routes_found r JOIN places p ON p.id = r.id JOIN route_labels l ON l.id = r.id"""
+SPREAD_MAX_SQL = ("WITH RECURSIVE" + _PLACE_GRAPH + ","
+                  + _SPREAD.format(to="dst", fr="src", agg="max", cmp=">") + "\nSELECT id, value FROM s")
+SPREAD_MIN_SQL = ("WITH RECURSIVE" + _PLACE_GRAPH + ","
+                  + _SPREAD.format(to="dst", fr="src", agg="min", cmp="<") + "\nSELECT id, value FROM s")
+REACHABLE_MAX_SQL = ("WITH RECURSIVE" + _PLACE_GRAPH + ","
+                     + _SPREAD.format(to="src", fr="dst", agg="max", cmp=">") + "\nSELECT id, value FROM s")
+LARGEST_VALUE_SQL = "SELECT max(value) AS max_value FROM places"
+TOP_VALUED_PLACES_SQL = """
+SELECT id, label, value FROM places WHERE value IS NOT NULL ORDER BY value DESC, id LIMIT 10"""
+HOP_COUNTS_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + """,
+h(id, hops) USING KEY (id) AS (
+  SELECT id, 0 FROM origin
+  UNION ALL
+  SELECT e.dst, min(h.hops + 1) FROM h JOIN pe e ON e.src = h.id
+  LEFT JOIN recurring.h old ON old.id = e.dst WHERE old.id IS NULL GROUP BY e.dst)
+SELECT p.id, h.hops::INT AS hops FROM places p LEFT JOIN h ON h.id = p.id"""
+HUB_COSTS_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + """,
+hubs AS (SELECT id FROM places ORDER BY id LIMIT 8),
+m(source, id, cost) USING KEY (source, id) AS (
+  SELECT id, id, 0::BIGINT FROM hubs
+  UNION ALL
+  SELECT m.source, e.dst, min(m.cost + e.weight) FROM m JOIN ce e ON e.src = m.id
+  LEFT JOIN recurring.m old ON old.source = m.source AND old.id = e.dst
+  WHERE old.id IS NULL OR m.cost + e.weight < old.cost GROUP BY m.source, e.dst)
+SELECT source, id, cost FROM m"""
+COSTS_TO_ORIGIN_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + """,
+c(id, cost) USING KEY (id) AS (
+  SELECT id, 0::BIGINT FROM origin
+  UNION ALL
+  SELECT e.src, min(c.cost + e.weight) FROM c JOIN ce e ON e.dst = c.id
+  LEFT JOIN recurring.c old ON old.id = e.src
+  WHERE old.id IS NULL OR c.cost + e.weight < old.cost GROUP BY e.src)
+SELECT p.id, c.cost FROM places p LEFT JOIN c ON c.id = p.id"""
+IGNORED_ROUTES_SQL = """
+SELECT src, dst, weight,
+       CASE WHEN src NOT IN (SELECT id FROM places) THEN 'missing_src'
+            WHEN dst NOT IN (SELECT id FROM places) THEN 'missing_dst' ELSE 'null_weight' END AS reason
+FROM routes
+WHERE src NOT IN (SELECT id FROM places) OR dst NOT IN (SELECT id FROM places) OR weight IS NULL"""
+UNREACHABLE_PLACES_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + """,
+h(id) AS (SELECT id FROM origin UNION SELECT e.dst FROM h JOIN ce e ON e.src = h.id)
+SELECT id, label FROM places WHERE id NOT IN (SELECT id FROM h)"""
+ROUTE_DEGREES_SQL = "WITH" + _PLACE_GRAPH + """
+SELECT p.id, (SELECT count(*) FROM pe WHERE pe.dst = p.id)::BIGINT AS in_degree,
+       (SELECT count(*) FROM pe WHERE pe.src = p.id)::BIGINT AS out_degree FROM places p"""

@@ -128,3 +128,92 @@ def social_fill_missing(spark: SparkSession, folder: str) -> DataFrame:
     people, relations = _tables(spark, folder)
     g = structure.fill_missing_vertices(Graph(people, relations), {})
     return g.vertices.select("id", "name", "age")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the tables
+# ``people`` and ``relations``. Each constant names the result it computes.
+
+_SOCIAL_GRAPH = """
+sv AS (SELECT DISTINCT id FROM people WHERE id IS NOT NULL),
+se AS (SELECT src, dst, relationship FROM relations
+       WHERE src IN (SELECT id FROM sv) AND dst IN (SELECT id FROM sv)),
+sdeg AS (
+  SELECT v.id, (SELECT count(*) FROM se WHERE se.dst = v.id)::BIGINT AS in_degree,
+         (SELECT count(*) FROM se WHERE se.src = v.id)::BIGINT AS out_degree FROM sv v)"""
+
+_SOCIAL_RANKS = """
+kinds AS (SELECT DISTINCT {kind} AS kind FROM se WHERE relationship IS NOT NULL OR {all_edges}),
+ke AS (SELECT {kind} AS kind, src, dst FROM se WHERE relationship IS NOT NULL OR {all_edges}),
+shares AS (
+  SELECT kind, src, dst, 1::DOUBLE / count(*) OVER (PARTITION BY kind, src) AS share FROM ke
+  UNION ALL SELECT kind, id, id, 0::DOUBLE FROM sv, kinds),
+settings(d, di) AS (VALUES {settings}),
+r(d, di, k, kind, id, x) AS (
+  SELECT d, di, 0, kind, id, 1::DOUBLE FROM sv, kinds, settings
+  UNION ALL
+  SELECT d, di, k + 1, r.kind, dst, (1 - d) + d * sum(x * share)
+  FROM r JOIN shares s ON s.kind = r.kind AND src = id WHERE k < {max_k}
+  GROUP BY d, di, k, r.kind, dst),
+snap AS (
+  SELECT di * {span} + (k - {min_k}) + 1 AS step, d::DOUBLE AS damping, k AS iterations, kind, id,
+         x * count(*) OVER (PARTITION BY d, k, kind) / sum(x) OVER (PARTITION BY d, k, kind) AS pagerank
+  FROM r WHERE k BETWEEN {min_k} AND {max_k}),
+grid AS (
+  SELECT step, damping, iterations, sum(pagerank) AS score FROM (
+    SELECT *, row_number() OVER (PARTITION BY step ORDER BY pagerank DESC, id) AS pos FROM snap)
+  WHERE pos <= 10 GROUP BY step, damping, iterations),
+changes AS (
+  SELECT *, abs(score - lag(score) OVER (ORDER BY step)) / lag(score) OVER (ORDER BY step) AS rel_change
+  FROM grid),
+best AS (SELECT * FROM changes ORDER BY rel_change ASC NULLS LAST, step LIMIT 1)"""
+
+_KIND = "lower(regexp_replace(relationship, '^\\s+|\\s+$', '', 'g'))"
+
+PROPERTY_GRAPH_ROWS_SQL = """
+SELECT 'vertex' AS kind, id, name, age, NULL::VARCHAR AS src, NULL::VARCHAR AS dst,
+       NULL::VARCHAR AS relationship FROM people
+UNION ALL
+SELECT 'edge', NULL, NULL, NULL, src, dst, relationship FROM relations"""
+PERSON_RANKS_SQL = "WITH RECURSIVE" + _SOCIAL_GRAPH + "," + _SOCIAL_RANKS.format(
+    kind="'all'", all_edges="true", settings="(0.85, 0)", max_k=10, min_k=10, span=1) + """
+SELECT id, pagerank FROM snap"""
+TUNED_TOP_PEOPLE_SQL = "WITH RECURSIVE" + _SOCIAL_GRAPH + "," + _SOCIAL_RANKS.format(
+    kind="'all'", all_edges="true", settings="(0.75, 0), (0.85, 1), (0.90, 2)", max_k=14, min_k=8,
+    span=7) + """
+SELECT id, pagerank FROM snap WHERE step = (SELECT step FROM best) ORDER BY pagerank DESC, id LIMIT 10"""
+KIND_RANKS_SQL = "WITH RECURSIVE" + _SOCIAL_GRAPH + "," + _SOCIAL_RANKS.format(
+    kind=_KIND, all_edges="false", settings="(0.85, 0)", max_k=10, min_k=10, span=1) + """
+SELECT kind AS relationship, id, pagerank FROM snap"""
+TOP_PER_KIND_SQL = KIND_RANKS_SQL.replace(
+    "\nSELECT kind AS relationship, id, pagerank FROM snap", """
+SELECT relationship, id, pagerank FROM (
+  SELECT kind AS relationship, id, pagerank,
+         row_number() OVER (PARTITION BY kind ORDER BY pagerank DESC, id) AS pos FROM snap)
+WHERE pos <= 3""")
+MUTUAL_PAIRS_SQL = "WITH" + _SOCIAL_GRAPH + """
+SELECT DISTINCT a.src AS person_a, a.dst AS person_b FROM se a JOIN se b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst"""
+PERSON_TRIPLETS_SQL = """
+SELECT r.src, r.dst, r.relationship, s.name AS src_name, s.age AS src_age, d.name AS dst_name,
+       d.age AS dst_age
+FROM relations r JOIN people s ON s.id = r.src JOIN people d ON d.id = r.dst"""
+TOP_FOLLOWED_SQL = "WITH" + _SOCIAL_GRAPH + """
+SELECT dst AS id, count(DISTINCT src)::BIGINT AS followers FROM se
+WHERE """ + _KIND + """ = 'follow' AND src <> dst GROUP BY dst ORDER BY followers DESC, id LIMIT 10"""
+PERSON_CONFLICTS_SQL = """
+SELECT id, count(*)::BIGINT AS versions FROM (SELECT DISTINCT id, name, age FROM people WHERE id IS NOT NULL)
+GROUP BY id HAVING count(*) > 1"""
+PERSON_DEGREES_SQL = "WITH" + _SOCIAL_GRAPH + "\nSELECT id, in_degree, out_degree FROM sdeg"
+SEPARATION_SQL = "WITH RECURSIVE" + _SOCIAL_GRAPH + """,
+hub AS (SELECT id FROM sdeg ORDER BY in_degree DESC, id LIMIT 1),
+h(id, hops) USING KEY (id) AS (
+  SELECT id, 0 FROM hub
+  UNION ALL
+  SELECT e.dst, min(h.hops + 1) FROM h JOIN se e ON e.src = h.id
+  LEFT JOIN recurring.h old ON old.id = e.dst WHERE old.id IS NULL GROUP BY e.dst)
+SELECT v.id, h.hops::INT AS hops FROM sv v LEFT JOIN h ON h.id = v.id"""
+FILLED_PEOPLE_SQL = """
+SELECT id, name, age FROM people
+UNION ALL
+SELECT id, NULL, NULL FROM (SELECT src AS id FROM relations UNION SELECT dst FROM relations)
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM people WHERE id IS NOT NULL)"""

@@ -14,3 +14,40 @@ def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     return (summary(load_article_graph(spark, folder), "articles")
             .unionByName(summary(load_place_graph(spark, folder), "places"))
             .unionByName(summary(load_social_graph(spark, folder), "people")))
+
+
+# Reference SQL (DuckDB dialect) for the summary, over all six graph tables.
+GRAPH_SUMMARY_SQL = """
+WITH
+article_fields AS (
+  SELECT string_split(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END,
+                      chr(9)) AS f FROM article_lines),
+link_fields AS (
+  SELECT string_split(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END,
+                      chr(9)) AS f FROM link_lines),
+av AS (SELECT DISTINCT f[1] AS id FROM article_fields WHERE f[1] <> ''),
+ae AS (SELECT f[1] AS src, f[2] AS dst FROM link_fields
+       WHERE f[1] IN (SELECT id FROM av) AND f[2] IN (SELECT id FROM av)),
+pv AS (SELECT id::VARCHAR AS id FROM places),
+pe AS (SELECT src::VARCHAR AS src, dst::VARCHAR AS dst FROM routes
+       WHERE src IN (SELECT id FROM places) AND dst IN (SELECT id FROM places)),
+sv AS (SELECT DISTINCT id FROM people WHERE id IS NOT NULL),
+se AS (SELECT src, dst FROM relations WHERE src IN (SELECT id FROM sv) AND dst IN (SELECT id FROM sv)),
+g AS (
+  SELECT 'articles' AS graph, (SELECT count(*) FROM av) AS vertices, (SELECT count(*) FROM ae) AS edges,
+         (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM ae)) AS distinct_pairs,
+         (SELECT count(*) FROM ae WHERE src = dst) AS self_loops,
+         (SELECT count(*) FROM av WHERE id NOT IN (SELECT src FROM ae)) AS sinks
+  UNION ALL
+  SELECT 'places', (SELECT count(*) FROM pv), (SELECT count(*) FROM pe),
+         (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM pe)),
+         (SELECT count(*) FROM pe WHERE src = dst),
+         (SELECT count(*) FROM pv WHERE id NOT IN (SELECT src FROM pe))
+  UNION ALL
+  SELECT 'people', (SELECT count(*) FROM sv), (SELECT count(*) FROM se),
+         (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM se)),
+         (SELECT count(*) FROM se WHERE src = dst),
+         (SELECT count(*) FROM sv WHERE id NOT IN (SELECT src FROM se)))
+SELECT graph, vertices::BIGINT AS vertices, edges::BIGINT AS edges,
+       distinct_pairs::BIGINT AS distinct_pairs, self_loops::BIGINT AS self_loops, sinks::BIGINT AS sinks
+FROM g"""
