@@ -69,7 +69,10 @@ class EdgeIndex:
             if k != o:
                 renamed = renamed.withColumnRenamed(o, k)
         state_cols = [c for c in renamed.columns if c not in self.keys]
-        light = self.light.join(renamed, self.keys, "inner").select(*self.columns, *state_cols)
+        # The state side is hashed per task, read in place when it is bucketed like the
+        # edges; it grows with the graph, so it is never broadcast.
+        light = (self.light.join(renamed.hint("shuffle_hash"), self.keys, "inner")
+                 .select(*self.columns, *state_cols))
         if self.heavy is None:
             return light
         hot_state = renamed.join(F.broadcast(self.heavy_keys), self.keys, "left_semi")

@@ -10,7 +10,8 @@ A round is one join of the changed vertices with the edge index (both bucketed b
 neither is shuffled), one aggregation by destination (with map-side partial aggregation, so a
 hub that receives a large share of all edges costs one row per task before the shuffle), and
 one join of the per-destination offers with the state. Every round's state is written as a
-bucketed table under the checkpoint folder, which cuts the lineage and keeps it partitioned.
+bucketed table under the checkpoint folder, which cuts the lineage and keeps it partitioned;
+the count of changed labels comes out of that write.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphyard.operators.edges import EdgeIndex
-from graphyard.session import store
+from graphyard.session import store, store_measured
 
 
 class NegativeCycleError(RuntimeError):
@@ -66,7 +67,8 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
             .where(F.col("offer").isNotNull())
             .groupBy(*keys).agg(merge("offer").alias("offer"))
         )
-        merged = state.select(*keys, F.col("label").alias("old")).join(offers, keys, "full_outer")
+        merged = (state.select(*keys, F.col("label").alias("old")).hint("shuffle_hash")
+                  .join(offers, keys, "full_outer"))
         improved = F.col("offer").isNotNull() & (F.col("old").isNull() | better(F.col("offer"), F.col("old")))
         new_state = merged.select(
             *keys,
@@ -76,8 +78,7 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
         aggs = [F.count(F.when(F.col("changed"), 1))]
         if alarm is not None:
             aggs.append(F.count(F.when(F.col("changed") & alarm, 1)))
-        state = store(new_state, on, index.partitions, tag="labels")
-        values = state.agg(*aggs).first()
+        state, values = store_measured(new_state, aggs, on, index.partitions, tag="labels")
         if alarm is not None and values[1]:
             raise NegativeCycleError("a cycle of negative total weight is reachable")
         if not values[0]:

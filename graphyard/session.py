@@ -12,8 +12,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -86,6 +88,28 @@ def store(df: DataFrame, keys: list[str] | tuple[str, ...] = (), partitions: int
     return table
 
 
+def store_measured(df: DataFrame, metrics: Sequence[Column], keys: Sequence[str] = (),
+                   partitions: int | None = None, tag: str = "table",
+                   columns: Sequence[str] | None = None) -> tuple[DataFrame, list]:
+    """:func:`store` that also returns the values of the aggregate ``metrics`` over ``df``;
+    only ``columns`` (by default all) are written.
+
+    The metrics are computed by the write itself, so a round costs one job instead of a write
+    and a second scan. They are observed in the writing stage, after the last shuffle of
+    ``df``: a task there counts once even when it is retried, so a lost executor cannot
+    count rows twice. ``df`` must therefore not be shuffled again on the way to the files,
+    which is why there is no ``repartition`` here.
+    """
+    named = [m.alias(f"m{i}") for i, m in enumerate(metrics)]
+    seen = Observation(f"graphyard_{tag}_{uuid.uuid4().hex}")
+    observed = df.observe(seen, *named)
+    if columns is not None:
+        observed = observed.select(*columns)
+    table = store(observed, keys, partitions, tag=tag)
+    values = seen.get
+    return table, [values[f"m{i}"] for i in range(len(named))]
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Store a table that several later rounds read, such as an edge index, reliably."""
     stored, _ = settle(df)
