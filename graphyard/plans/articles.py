@@ -72,27 +72,32 @@ def _graph(spark: SparkSession, folder: str) -> Graph:
     return load_article_graph(spark, folder)
 
 
+def _kept_graph(spark: SparkSession, folder: str) -> Graph:
+    """The article graph with its vertex table stored, for jobs that read it repeatedly."""
+    return load_article_graph(spark, folder, keep_vertices=True)
+
+
 def wiki_pagerank(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every article with its PageRank at damping 0.85 after 10 rounds, stored as a table."""
     out = output_dir(spark, "wiki_pagerank", out_dir)
-    ranks = ranking.pagerank(_graph(spark, folder), 0.85, 10)
+    ranks = ranking.pagerank(_kept_graph(spark, folder), 0.85, 10)
     return write_table(ranks.select("id", "name", "pagerank"), f"{out}/ranks")
 
 
 def top_ranked_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The ten articles with the highest PageRank (0.85, 10 rounds); ties by id."""
-    ranks = ranking.pagerank(_graph(spark, folder), 0.85, 10)
+    ranks = ranking.pagerank(_kept_graph(spark, folder), 0.85, 10)
     return top_k(ranks.select("id", "name", "pagerank"), "pagerank", 10)
 
 
 def top_k_sum_score(spark: SparkSession, folder: str) -> DataFrame:
     """The tuning metric of the default ranking: the sum of its ten largest ranks."""
-    ranks = ranking.pagerank(_graph(spark, folder), 0.85, 10)
+    ranks = ranking.pagerank(_kept_graph(spark, folder), 0.85, 10)
     return top_k_sum(ranks, "pagerank", 10)
 
 
 def _snapshots(spark: SparkSession, folder: str) -> ranking.RankSnapshots:
-    return ranking.pagerank_snapshots(_graph(spark, folder))
+    return ranking.pagerank_snapshots(_kept_graph(spark, folder))
 
 
 def pagerank_snapshots(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -130,7 +135,7 @@ def tuned_top_articles(g: Graph, out: str) -> DataFrame:
 def wiki_tuned_pagerank(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The ten top articles at the most stable of the 21 PageRank settings."""
     out = output_dir(spark, "wiki_tuned_pagerank", out_dir)
-    g = _graph(spark, folder)
+    g = _kept_graph(spark, folder)
     best_ranks, _ = tuned_top_articles(g, out)
     top = top_k(best_ranks, "pagerank", 10)
     return top.join(g.vertices, "id").select("id", "name", "pagerank")
@@ -138,7 +143,7 @@ def wiki_tuned_pagerank(spark: SparkSession, folder: str, out_dir: str | None =
 
 def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank at damping 0.85 iterated until the ranks stop moving."""
-    ranks = ranking.pagerank_until_converged(_graph(spark, folder), 0.85)
+    ranks = ranking.pagerank_until_converged(_kept_graph(spark, folder), 0.85)
     return ranks.select("id", "name", "pagerank")
 
 
@@ -178,7 +183,7 @@ def self_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def hub_hop_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Link steps from the most linked-to article to every article."""
-    g = _graph(spark, folder)
+    g = _kept_graph(spark, folder)
     hub = most_linked(structure.degrees(g))
     if hub is None:
         return g.vertices.select("id", F.lit(None).cast("int").alias("hops"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphyard.graph import Graph
+from graphyard.session import store
 from graphyard.sources.ingest import dedupe_articles, split_articles
 from graphyard.sources.lines import read_edges
 
@@ -52,8 +53,21 @@ def social_graph(people: DataFrame, relations: DataFrame) -> Graph:
     return Graph(vertices, relations).linked()
 
 
-def load_article_graph(spark: SparkSession, folder: str) -> Graph:
-    return article_graph(table(spark, folder, "article_lines"), table(spark, folder, "link_lines"))
+def load_article_graph(spark: SparkSession, folder: str, keep_vertices: bool = False) -> Graph:
+    """The article graph of the line tables in ``folder``.
+
+    With ``keep_vertices``, the parsed article table is written once, bucketed by ``id``,
+    for jobs that read it several times (edge filtering, the starting state of a loop and
+    the final naming of results); they then read the stored table instead of parsing the
+    article lines again each time.
+    """
+    article_lines = table(spark, folder, "article_lines")
+    link_lines = table(spark, folder, "link_lines")
+    if not keep_vertices:
+        return article_graph(article_lines, link_lines)
+    vertices = store(article_vertices(article_lines), ["id"], tag="articles", repartition=True)
+    edges = read_edges(link_lines).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return Graph(vertices, edges).linked()
 
 
 def load_place_graph(spark: SparkSession, folder: str) -> Graph:
