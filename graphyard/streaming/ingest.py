@@ -23,6 +23,9 @@ from graphyard.sources.ingest import (article_reject_rule, count_links, dedupe_a
 from graphyard.sources.lines import parse_with_line
 
 LINE_SCHEMA = "line string"
+# Columns of the append-only logs the streams write; ``status`` is the partition column.
+ARTICLE_LOG_SCHEMA = "id string, name string, line string, status string"
+LINK_LOG_SCHEMA = "src string, dst string, line string, reason string, status string"
 
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -68,31 +71,33 @@ def start_link_stream(spark: SparkSession, source: str, table_dir: str,
     return _start(tagged, table_dir, available_now)
 
 
-def _log(spark: SparkSession, table_dir: str, status: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/log").where(F.col("status") == status)
+def _log(spark: SparkSession, table_dir: str, status: str, schema: str) -> DataFrame:
+    """The committed rows of one status; the schema is given, so a log that has not received
+    a line yet reads as empty."""
+    return spark.read.schema(schema).parquet(f"{table_dir}/log").where(F.col("status") == status)
 
 
 def article_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The article table so far: one row per id with its smallest title."""
-    return dedupe_articles(_log(spark, table_dir, "accepted").select("id", "name"))
+    return dedupe_articles(_log(spark, table_dir, "accepted", ARTICLE_LOG_SCHEMA).select("id", "name"))
 
 
 def article_stream_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _log(spark, table_dir, "rejected").select("line")
+    return _log(spark, table_dir, "rejected", ARTICLE_LOG_SCHEMA).select("line")
 
 
 def link_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The link table so far: one row per (src, dst) with its number of lines."""
-    return count_links(_log(spark, table_dir, "accepted").select("src", "dst"))
+    return count_links(_log(spark, table_dir, "accepted", LINK_LOG_SCHEMA).select("src", "dst"))
 
 
 def link_stream_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _log(spark, table_dir, "rejected").select("line", "reason")
+    return _log(spark, table_dir, "rejected", LINK_LOG_SCHEMA).select("line", "reason")
 
 
 def in_degree_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running count of accepted link lines per target id."""
-    return (_log(spark, table_dir, "accepted")
+    return (_log(spark, table_dir, "accepted", LINK_LOG_SCHEMA)
             .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("lines")))
 
 
