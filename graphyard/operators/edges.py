@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphyard.session import store
+from graphyard.session import store, store_measured
 
 
 def shuffle_partitions(spark) -> int:
@@ -40,15 +40,16 @@ class EdgeIndex:
         self.keys = list(keys)
         self.partitions = partitions or shuffle_partitions(spark)
         self.columns = edges.columns
-        degrees = store(edges.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("out_edges")),
-                        tag="degrees")
-        total, = degrees.agg(F.coalesce(F.sum("out_edges"), F.lit(0))).first()
+        degrees, (total,) = store_measured(
+            edges.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("out_edges")),
+            [F.coalesce(F.sum("out_edges"), F.lit(0))], tag="degrees")
         self.edge_count = int(total)
         threshold = max(self.edge_count // self.partitions, 1)
         # At most `partitions` sources can each hold more than 1/partitions of all edges.
-        self.heavy_keys = store(degrees.where(F.col("out_edges") > threshold).select(*self.keys),
-                                tag="heavy")
-        self.heavy_count = self.heavy_keys.count()
+        self.heavy_keys, (heavy,) = store_measured(
+            degrees.where(F.col("out_edges") > threshold).select(*self.keys),
+            [F.count(F.lit(1))], tag="heavy")
+        self.heavy_count = int(heavy)
         if self.heavy_count:
             light = edges.join(F.broadcast(self.heavy_keys), self.keys, "left_anti")
             spread = edges.join(F.broadcast(self.heavy_keys), self.keys, "left_semi")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphyard.operators import labels, paths
+from graphyard.operators.edges import EdgeIndex
 from graphyard.operators.fixpoint import NegativeCycleError
 from tests.helpers import as_map, weighted
 
@@ -143,3 +144,22 @@ def test_seed_and_relax(spark):
     relaxed = sorted(tuple(r) for r in paths.relax_edges(g.with_vertices(state)).collect())
     assert relaxed == [(1, 2, 4), (1, 3, 2)]
     assert as_map(paths.unreachable(g, 3).select("id", F.lit(1).alias("x")), value="x").keys() == {1, 2}
+
+
+def test_hot_sources_are_spread_and_give_the_same_answers(spark):
+    rnd = random.Random(7)
+    n = 40
+    # Vertices 0 and 1 hold most of the out-edges, so the edge index splits them off.
+    edges = [(0, d, rnd.choice([1, 2, 3])) for d in range(1, n)]
+    edges += [(1, d, rnd.choice([0, 1, 4])) for d in range(2, n)]
+    edges += [(rnd.randrange(2, n), rnd.randrange(n), rnd.choice([1, 5])) for _ in range(15)]
+    g = weighted(spark, edges, ids=list(range(n)))
+    index = EdgeIndex(g.edges.select("src", "dst", "weight"))
+    assert index.heavy_count == 2 and index.edge_count == len(edges)
+    assert sorted(r["src"] for r in index.heavy_keys.collect()) == [0, 1]
+    want = _dijkstra(n, edges, 0)
+    got = as_map(paths.shortest_paths(g, 0))
+    assert {v: (got[v].cost, tuple(got[v].path)) for v in range(n)} == \
+        {v: (want[v][0], want[v][2]) for v in range(n)}
+    costs = as_map(paths.shortest_costs(g, 0), value="cost")
+    assert costs == {v: want[v][0] for v in range(n)}
