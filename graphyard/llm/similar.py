@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphyard.llm.text import read
@@ -30,8 +30,8 @@ from graphyard.operators.components import component_labels
 from graphyard.session import store
 
 BANDS, BAND_ROWS = 40, 5
-GROUP_DOCS = 2048  # documents that one task searches at once
-LIST_COST = 0.0085  # DivideSkip's weight of a lookup in a long list against a merge step
+GROUP_DOCS, GROUP_SHINGLES = 4096, 2_000_000  # what one task searches at once
+LIST_COST = 5.0  # DivideSkip's weight of a lookup in a long list against a merge step, as numpy does them
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -171,8 +171,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     near = keys.join(met, "band").filter("id != least").select(F.col("id").alias("src"), F.col("least").alias("dst")).distinct()
     groups = store(component_labels(near), tag="search_groups")
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    members = store(groups.join(sizes, "component").select("id", F.col("component").alias("search"), F.ceil(F.col("members") / group_docs).alias("parts"))
+    tasks = F.ceil(F.greatest(F.count("*") / group_docs, F.sum("n") / GROUP_SHINGLES))
+    sized = groups.withColumnRenamed("component", "search").join(first.select(F.col("first").alias("id"), "n"), "id")
+    members = store(sized.join(sized.groupBy("search").agg(tasks.alias("parts")), "search")
                     .join(texts, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))), tag="search_texts")
     search = lambda rows: rows.groupBy("search", "part").applyInPandas(lambda pdf: _linked(pdf, words, percent), "src long, dst long")
     columns = ["search", "part", "id", "text", "component", "asks"]
@@ -181,15 +182,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     large = members.filter("parts > 1")
     if not large.isEmpty():
         labelled = lambda: large.join(store(component_labels(links), tag="components"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        tops = labelled().filter("id = component").withColumn("n", F.count("*").over(Window.partitionBy("search")))
-        tops = tops.withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), F.ceil(F.col("n") / group_docs))).select(*columns[:-1], no)
+        tops = labelled().filter("id = component")
+        tops = tops.join(tops.groupBy("search").agg(tasks.alias("tasks")), "search")
+        tops = tops.withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), "tasks")).select(*columns[:-1], no)
         links = links.unionByName(store(search(tops), tag="links"))
         now = store(labelled().drop("part"), tag="search_texts")
-        count = now.groupBy("search", "component").agg(F.count("*").alias("n"))
-        biggest = count.groupBy("search").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
-        rest = now.join(biggest.filter("top.n < n"), "search")
+        count = now.groupBy("search", "component").agg(F.count("*").alias("held"))
+        biggest = count.groupBy("search").agg(F.max(F.struct("held", "component")).alias("top"), F.sum("held").alias("held"))
+        rest = now.join(biggest.filter("top.held < held"), "search")
         asks = rest.filter("component != top.component")
-        rounds = asks.groupBy("search").agg(F.ceil(F.count("*") / group_docs).alias("rounds"))
+        rounds = asks.groupBy("search").agg(tasks.alias("rounds"))
         part = lambda i, j: (i * F.col("parts") + j).alias("part")
         i, j = F.pmod(F.xxhash64(F.lit(2), "id"), F.col("rounds")), F.pmod(F.xxhash64("id"), F.col("parts"))
         every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n).cast("long") - 1)).alias("other")
