@@ -11,6 +11,7 @@ import array
 import json
 import os
 import re
+import sys
 
 import numpy as np
 import tiktoken
@@ -18,10 +19,10 @@ import tiktoken
 BYTE_BPE = "byte_bpe_50k.json"
 # The split pattern of the byte-level pre-tokenizer.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000  # words a task remembers
 _WORD = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, the pre-tokenizer does not.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_ODD_SPACES = "\x1c\x1d\x1e\x1f"
 
 
 def tokenizer_path(name: str = BYTE_BPE, folder: str | None = None) -> str:
@@ -51,10 +52,16 @@ class Encoder(dict):
 
     def _encode(self, text: str) -> bytes:
         ids = array.array("I", self._bpe.encode_ordinary(text))
-        return np.frombuffer(ids, dtype=np.uint32).astype("<u4").tobytes()
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
+        # A mark after a letter is a token of its own, so only the word before it may be new.
+        if word[-1] in ".,;:!?" and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self._encode(word)
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -63,7 +70,7 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``; strings of special tokens in it are ordinary text."""
-        if _ODD_SPACE.search(text):
+        if any(c in text for c in _ODD_SPACES):
             return self._encode(text)
         return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
