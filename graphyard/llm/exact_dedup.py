@@ -66,7 +66,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     rows = store(texts.select(
         F.monotonically_increasing_id().alias("row"), "id", F.sha2("text", 256).alias("text_sha256"),
-        F.transform(_blocks(F.col("text"), block_chars), mark).alias("marks")), tag="block_marks")
+        F.transform(_blocks(F.col("text"), block_chars), lambda b: mark(b)).alias("marks")), tag="block_marks")
     parts = rows.select("row", F.size("marks").alias("parts"), F.posexplode("marks").alias("pos", "mark"))
     level = store(parts.select("row", "parts", "pos", "mark.*").join(names, ["a", "b"])
                   .select("row", "parts", "pos", "name"), tag="named_blocks")
