@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 class Graph:
     vertices: DataFrame
     edges: DataFrame
+    is_linked: bool = False  # every edge is known to join two vertices
 
     @property
     def id_type(self) -> T.DataType:
@@ -27,23 +28,26 @@ class Graph:
         return Graph(vertices, self.edges)
 
     def with_edges(self, edges: DataFrame) -> Graph:
-        return Graph(self.vertices, edges)
+        """The same graph with its edges filtered or given other columns."""
+        return Graph(self.vertices, edges, self.is_linked)
 
     def reversed(self) -> Graph:
         """The same graph with every edge pointing the other way."""
         cols = [c for c in self.edges.columns if c not in ("src", "dst")]
         flipped = self.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *cols)
-        return Graph(self.vertices, flipped)
+        return Graph(self.vertices, flipped, self.is_linked)
 
     def linked(self) -> Graph:
         """Keep only the edges whose two endpoints are both vertices."""
+        if self.is_linked:
+            return self
         ids = self.vertices.select("id")
         edges = (
             self.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
             .select(*self.edges.columns)
         )
-        return Graph(self.vertices, edges)
+        return Graph(self.vertices, edges, True)
 
 
 def _require(df: DataFrame, columns: dict[str, T.DataType | None], what: str) -> None:

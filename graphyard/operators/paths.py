@@ -104,6 +104,7 @@ def _vertex_count(g: Graph) -> int:
 
 def hop_counts(g: Graph, source, index: EdgeIndex | None = None) -> DataFrame:
     """``id, hops``: the fewest edges from ``source`` to each vertex (NULL if unreachable)."""
+    g = g.linked()
     src = source_rows(g.vertices, source)
     idx = index or EdgeIndex(g.edges.select("src", "dst"))
     reached = propagate(idx, _seed(src, F.lit(0)), _hop_label, order="min")
@@ -119,6 +120,7 @@ def reached_costs(g: Graph, sources: DataFrame, weight: str = "weight",
     all sources run in the same rounds. Raises :class:`NegativeCycleError` if labels still
     change after as many rounds as there are vertices.
     """
+    g = g.linked()
     idx = index or EdgeIndex(g.edges.select("src", "dst", weight))
     seed = _seed(sources, F.lit(0).cast("bigint"), group)
     n = _vertex_count(g)
@@ -142,6 +144,7 @@ def shortest_paths(g: Graph, source, weight: str = "weight") -> DataFrame:
     """``id, cost, path``: a cheapest route from ``source`` including both ends; among equally
     cheap routes the one with fewest edges, then the smallest id sequence. Unreached vertices
     have cost NULL and an empty path."""
+    g = g.linked()
     g = g.with_edges(g.edges.where(F.col(weight).isNotNull())
                      .withColumn(weight, F.col(weight).cast("bigint")))
     src = source_rows(g.vertices, source)

@@ -26,6 +26,7 @@ def dominating_edges(g: Graph, value: str = "value") -> DataFrame:
 
 def _spread(g: Graph, value: str, order: str) -> DataFrame:
     check_vertex_ids(g)
+    g = g.linked()
     index = EdgeIndex(g.edges.select("src", "dst"))
     state = g.vertices.select("id", F.col(value).alias("label"))
     out = propagate(index, state, lambda: F.col("label"), order=order)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from graphyard.graph import Graph
 from graphyard.operators import ranking, structure
+from graphyard.operators.components import component_labels
 from graphyard.operators.paths import hop_counts
 from graphyard.operators.topk import top_k, top_k_sum
-from graphyard.plans.common import most_linked, write_table
-from graphyard.session import output_dir
+from graphyard.plans.common import most_linked, write_table, write_text
+from graphyard.session import output_dir, store
 from graphyard.sources import ingest, lines
 from graphyard.sources.graphs import load_article_graph, table
 
@@ -152,6 +153,25 @@ def link_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return structure.degrees(_graph(spark, folder))
 
 
+def article_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Islands of articles joined by links in either direction, with their sizes."""
+    g = _kept_graph(spark, folder)
+    labels = store(component_labels(g.edges), tag="components")
+    islands = g.vertices.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return islands.join(islands.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("id", "component", "size")
+
+
+def article_link_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One text line per article with the number of articles it links to, written to a folder."""
+    out = output_dir(spark, "article_link_report", out_dir)
+    g = _kept_graph(spark, folder)
+    targets = g.edges.select("src", "dst").distinct().groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    line = F.concat(F.coalesce("name", F.lit("null")), F.lit(" links to "), F.coalesce("n", F.lit(0)).cast("string"), F.lit(" articles"))
+    lines = write_table(g.vertices.join(targets, "id", "left").select("id", line.alias("line")), f"{out}/table")
+    write_text(lines, f"{out}/text")
+    return lines
+
+
 def top_linked_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The ten articles with the most incoming links; ties by id."""
     g = _graph(spark, folder)
@@ -271,6 +291,9 @@ SELECT step::INT AS step, damping, iterations::INT AS iterations, id, pagerank F
 TUNED_TOP_ARTICLES_SQL = _GRID_RANKS + """
 SELECT s.id, a.name, s.pagerank FROM snap s JOIN articles a ON a.id = s.id
 WHERE s.step = (SELECT step FROM best) ORDER BY s.pagerank DESC, s.id LIMIT 10"""
+LINK_REPORT_SQL = "WITH" + _LINE_FIELDS + """
+SELECT a.id, concat(coalesce(a.name, 'null'), ' links to ', count(DISTINCT l.dst), ' articles') AS line
+FROM articles a LEFT JOIN links l ON l.src = a.id GROUP BY a.id, a.name"""
 LINK_DEGREES_SQL = "WITH" + _LINE_FIELDS + "\nSELECT * FROM link_degree"
 TOP_LINKED_ARTICLES_SQL = "WITH" + _LINE_FIELDS + """
 SELECT d.id, a.name, d.in_degree FROM link_degree d JOIN articles a ON a.id = d.id

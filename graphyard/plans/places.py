@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from graphyard.graph import Graph
+from graphyard.graph import Graph, property_graph, tagged_union
 from graphyard.operators import labels, messages, paths, propagation, structure
 from graphyard.operators.topk import top_k
 from graphyard.plans.common import smallest, write_table, write_text
@@ -16,6 +17,10 @@ from graphyard.session import output_dir
 from graphyard.sources.graphs import cost_graph, place_graph, table
 
 
+PLACE = T.StructType([T.StructField("id", T.LongType()), T.StructField("label", T.StringType()), T.StructField("value", T.IntegerType())])
+ROUTE = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()), T.StructField("weight", T.IntegerType())])
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, folder, "places"), table(spark, folder, "routes")
 
@@ -28,6 +33,15 @@ def _cost_graph(spark, folder) -> Graph:
     return cost_graph(*_tables(spark, folder))
 
 
+def place_graph_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The typed place graph, every row kept; both tables are stored and returned tagged."""
+    out = output_dir(spark, "place_graph_build", out_dir)
+    g = property_graph(*_tables(spark, folder), PLACE, ROUTE)
+    stored = Graph(write_table(g.vertices.select("id", "label", "value"), f"{out}/vertices"),
+                   write_table(g.edges.select("src", "dst", "weight"), f"{out}/edges"))
+    return tagged_union(stored).select("kind", "id", "label", "value", "src", "dst", "weight")
+
+
 def fill_missing_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """All places plus a default place (label NULL, value 1) for each unknown route endpoint."""
     places, routes = _tables(spark, folder)
@@ -347,3 +361,7 @@ SELECT id, label FROM places WHERE id NOT IN (SELECT id FROM h)"""
 ROUTE_DEGREES_SQL = "WITH" + _PLACE_GRAPH + """
 SELECT p.id, (SELECT count(*) FROM pe WHERE pe.dst = p.id)::BIGINT AS in_degree,
        (SELECT count(*) FROM pe WHERE pe.src = p.id)::BIGINT AS out_degree FROM places p"""
+PLACE_GRAPH_ROWS_SQL = """
+SELECT 'vertex' AS kind, id, label, value, NULL::BIGINT AS src, NULL::BIGINT AS dst, NULL::INT AS weight FROM places
+UNION ALL
+SELECT 'edge', NULL, NULL, NULL, src, dst, weight FROM routes"""

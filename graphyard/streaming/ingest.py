@@ -1,110 +1,116 @@
 """Maintaining the article, link and in-degree tables from line files arriving as a stream.
 
-Each stream parses arriving lines with the batch rules (:mod:`graphyard.sources.ingest`) and
-appends them, tagged ``accepted`` or ``rejected``, to a parquet table through Spark's file
-sink. The file sink records every committed micro-batch in its metadata log, and the query's
-checkpoint records every consumed source file, so a restarted stream neither loses nor repeats
-a line, and readers only ever see committed batches.
-
-The maintained tables are views over that log: the per-key upsert rule (smallest title per
-article id, number of lines per link pair or per link target) is an aggregation that is
-commutative and associative, so the view is the same whatever the arrival order, the batch
-sizes or the number of restarts. Readers pay one aggregation with map-side combining.
+Each stream parses arriving lines with the batch rules (:mod:`graphyard.sources.ingest`) and merges
+every micro-batch into tables with one row per key (:mod:`graphyard.streaming.tables`). The query's
+checkpoint records the source files it has consumed and the tables record the batches they hold,
+so a restarted stream neither loses nor repeats a line. The merge rules don't depend on the order
+of arrival: the smallest title of an article, the number of lines of a link.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from graphyard.sources.ingest import (article_reject_rule, count_links, dedupe_articles,
-                                      link_reject_reason)
-from graphyard.sources.lines import parse_with_line
+from graphyard.sources.ingest import split_articles, split_links
+from graphyard.streaming.tables import KeyedTable
 
 LINE_SCHEMA = "line string"
-# Columns of the append-only logs the streams write; ``status`` is the partition column.
-ARTICLE_LOG_SCHEMA = "id string, name string, line string, status string"
-LINK_LOG_SCHEMA = "src string, dst string, line string, reason string, status string"
 
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of raw lines arriving in ``folder`` (matching ``pattern``), as a stream."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
-
-
-def _start(tagged: DataFrame, table_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (tagged.writeStream.format("parquet")
-              .option("path", f"{table_dir}/log")
-              .option("checkpointLocation", f"{table_dir}/_checkpoint")
-              .partitionBy("status")
-              .outputMode("append"))
+                files_per_batch: int | None = None) -> DataFrame:
+    """Parquet tables of raw lines in ``folder`` whose names match ``pattern``, as a stream. A table
+    is a file or, if the pattern has a wildcard, a folder of part files as well."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{pattern}")
+
+
+def _articles(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table_dir}/articles", "id string, name string", ["id"], {"name": F.min})
+
+
+def _links(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table_dir}/links", "src string, dst string, lines long", ["src", "dst"], {"lines": F.sum})
+
+
+def _in_degrees(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table_dir}/in_degrees", "id string, lines long", ["id"], {"lines": F.sum})
+
+
+def _rejects(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table_dir}/rejects", "line string, reason string, lines long", ["line", "reason"], {"lines": F.sum})
+
+
+def _start(lines: DataFrame, table_dir: str, available_now: bool, merge: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", f"{table_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def start_article_stream(spark: SparkSession, source: str, table_dir: str,
-                         pattern: str = "*.parquet", files_per_batch: int = 1,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start ingesting article lines from ``source`` into the table at ``table_dir``."""
-    parsed = parse_with_line(line_stream(spark, source, pattern, files_per_batch))
-    tagged = parsed.select(
-        F.when(article_reject_rule(), "rejected").otherwise("accepted").alias("status"),
-        F.col("first").alias("id"), F.col("second").alias("name"), "line")
-    return _start(tagged, table_dir, available_now)
+def start_article_stream(spark: SparkSession, source: str, table_dir: str, pattern: str = "*.parquet",
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start ingesting article lines from ``source`` into the tables at ``table_dir``."""
+    articles, rejects = _articles(spark, table_dir), _rejects(spark, table_dir)
 
+    def merge(lines: DataFrame, batch: int) -> None:
+        accepted, rejected = split_articles(lines)
+        articles.update(accepted, batch)
+        rejects.update(rejected.select("line", F.lit(None).cast("string").alias("reason"), F.lit(1).alias("lines")), batch)
 
-def start_link_stream(spark: SparkSession, source: str, table_dir: str,
-                      pattern: str = "*.parquet", files_per_batch: int = 1,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start ingesting link lines from ``source`` into the table at ``table_dir``."""
-    parsed = parse_with_line(line_stream(spark, source, pattern, files_per_batch))
-    reason = link_reject_reason()
-    tagged = parsed.select(
-        F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
-        F.col("first").alias("src"), F.col("second").alias("dst"), "line",
-        reason.alias("reason"))
-    return _start(tagged, table_dir, available_now)
+    return _start(line_stream(spark, source, pattern, files_per_batch), table_dir, available_now, merge)
 
 
-def _log(spark: SparkSession, table_dir: str, status: str, schema: str) -> DataFrame:
-    """The committed rows of one status; the schema is given, so a log that has not received
-    a line yet reads as empty."""
-    return spark.read.schema(schema).parquet(f"{table_dir}/log").where(F.col("status") == status)
+def start_link_stream(spark: SparkSession, source: str, table_dir: str, pattern: str = "*.parquet",
+                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start ingesting link lines from ``source`` into the tables at ``table_dir``."""
+    links, in_degrees, rejects = _links(spark, table_dir), _in_degrees(spark, table_dir), _rejects(spark, table_dir)
 
+    def merge(lines: DataFrame, batch: int) -> None:
+        accepted, rejected = split_links(lines)
+        links.update(accepted.withColumn("lines", F.lit(1)), batch)
+        in_degrees.update(accepted.select(F.col("dst").alias("id"), F.lit(1).alias("lines")), batch)
+        rejects.update(rejected.withColumn("lines", F.lit(1)), batch)
 
-def article_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The article table so far: one row per id with its smallest title."""
-    return dedupe_articles(_log(spark, table_dir, "accepted", ARTICLE_LOG_SCHEMA).select("id", "name"))
+    return _start(line_stream(spark, source, pattern, files_per_batch), table_dir, available_now, merge)
 
 
-def article_stream_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _log(spark, table_dir, "rejected", ARTICLE_LOG_SCHEMA).select("line")
+def article_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The article table so far: one row per id with its smallest title."""
+    return _articles(spark, table_dir).read()
 
 
 def link_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The link table so far: one row per (src, dst) with its number of lines."""
-    return count_links(_log(spark, table_dir, "accepted", LINK_LOG_SCHEMA).select("src", "dst"))
+    return _links(spark, table_dir).read()
+
+
+def in_degree_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running count of accepted link lines per target id."""
+    return _in_degrees(spark, table_dir).read()
 
 
 def link_stream_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _log(spark, table_dir, "rejected", LINK_LOG_SCHEMA).select("line", "reason")
+    """The lines set aside so far with the reason, each as often as it came."""
+    return _rejects(spark, table_dir).read().select("line", "reason", F.explode(F.sequence(F.lit(1).cast("long"), "lines"))).drop("col")
 
 
-def in_degree_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Running count of accepted link lines per target id."""
-    return (_log(spark, table_dir, "accepted", LINK_LOG_SCHEMA)
-            .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("lines")))
+def article_stream_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The lines set aside so far, each as often as it came."""
+    return link_stream_rejects(spark, table_dir).select("line")
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait until an available-now stream has consumed everything, then surface errors."""
+    """Wait until an available-now stream has consumed everything, then surface errors. Raises
+    :class:`TimeoutError` if it is still running after ``timeout_s`` seconds."""
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"the stream had not reached the end of its input after {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()

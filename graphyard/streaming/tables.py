@@ -1,0 +1,60 @@
+"""Tables that a stream keeps up to date, one row per key.
+
+The rows lie in hash buckets. A micro-batch is aggregated, merged with the buckets it touches and
+no others, and these are written to a new folder. Last, one small file publishes the batch and
+where its buckets lie now. A batch that is repeated after a failure is skipped if it has been
+published and written anew if not, so readers only ever see whole batches, each once.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 32
+PUBLISHED = "batch long, bucket int, folder string"
+
+
+class KeyedTable:
+    """A table at ``folder`` with ``keys`` and columns merged by ``merge``, functions such as ``min``
+    and ``sum`` that may be applied in any order and grouping."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str],
+                 merge: Mapping[str, Callable[[str], Column]]):
+        self.spark, self.folder, self.schema, self.keys, self.merge = spark, folder, schema, list(keys), merge
+        spark.createDataFrame([], PUBLISHED).write.mode("ignore").parquet(f"{folder}/published")
+
+    def _published(self) -> DataFrame:
+        return self.spark.read.schema(PUBLISHED).parquet(f"{self.folder}/published")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[f(c).alias(c) for c, f in self.merge.items()])
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table so far, or only some of its ``buckets``."""
+        latest = self._published().filter("bucket IS NOT NULL").groupBy("bucket").agg(F.max_by("folder", "batch").alias("folder"))
+        folders = [f"{r.folder}/bucket={r.bucket}" for r in latest.collect() if buckets is None or r.bucket in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def update(self, rows: DataFrame, batch: int) -> None:
+        """Merge the ``rows`` of micro-batch number ``batch``."""
+        if not self._published().filter(F.col("batch") == batch).isEmpty():
+            return
+        columns = self.spark.createDataFrame([], self.schema).columns
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS)).cast("int")
+        new = self._merged(rows).select(*columns).persist()
+        touched = sorted(r.bucket for r in new.select(bucket.alias("bucket")).distinct().collect())
+        folder = f"{self.folder}/data/{batch}-{uuid.uuid4().hex}"
+        if touched:
+            merged = self._merged(self.read(touched).unionByName(new)).withColumn("bucket", bucket)
+            merged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        new.unpersist()
+        self._publish([(batch, b, folder) for b in touched or [None]])
+
+    def _publish(self, places: list[tuple[int, int | None, str]]) -> None:
+        self.spark.createDataFrame(places, PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.folder}/published")

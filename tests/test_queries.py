@@ -23,6 +23,8 @@ CASES = {
     "best_setting": (articles.best_setting, articles.MOST_STABLE_SETTING_SQL),
     "pagerank_snapshots": (articles.pagerank_snapshots, articles.GRID_SNAPSHOTS_SQL),
     "wiki_tuned_pagerank": (articles.wiki_tuned_pagerank, articles.TUNED_TOP_ARTICLES_SQL),
+    "article_link_report": (articles.article_link_report, articles.LINK_REPORT_SQL),
+    "place_graph_build": (places.place_graph_build, places.PLACE_GRAPH_ROWS_SQL),
     "link_degrees": (articles.link_degrees, articles.LINK_DEGREES_SQL),
     "top_linked_articles": (articles.top_linked_articles, articles.TOP_LINKED_ARTICLES_SQL),
     "dangling_articles": (articles.dangling_articles, articles.DANGLING_ARTICLES_SQL),

@@ -4,9 +4,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from graphyard.plans import streams
 from graphyard.sources import ingest as batch
 from graphyard.streaming import ingest as stream
+from graphyard.streaming.tables import KeyedTable
 from tests.oracle import assert_same_rows
 
 # Link and article lines made up for the test, with the odd shapes real files have.
@@ -75,3 +79,27 @@ def test_article_stream_matches_batch_ingest(spark, scratch):
     assert_same_rows(stream.article_stream_rejects(spark, table).collect(), rejects.collect())
     names = {r["id"]: r["name"] for r in stream.article_table(spark, table).collect()}
     assert names["1"] == "Aardvark" and names["2"] == "Beta" and names["3"] is None
+
+
+def test_jobs_read_tables_stored_as_folders(spark, scratch):
+    for name, files in (("link_lines", LINK_FILES), ("article_lines", ARTICLE_FILES)):
+        os.makedirs(os.path.join(scratch, f"{name}.parquet"))
+        for i, lines in enumerate(files):
+            _write(os.path.join(scratch, f"{name}.parquet"), i, lines)
+    assert_same_rows(streams.link_stream_ingest(spark, scratch).collect(), batch.ingest_links(_lines(spark, LINK_FILES))[0].collect())
+    assert_same_rows(streams.article_stream_ingest(spark, scratch).collect(), batch.ingest_articles(_lines(spark, ARTICLE_FILES))[0].collect())
+    assert streams.streaming_in_degrees(spark, scratch).count() == 4
+
+
+def test_batch_that_stopped_before_publishing_is_written_anew(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), "id string, n long", ["id"], {"n": F.sum})
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 1)], "id string, n long")
+    table.update(rows, 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedTable, "_publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            table.update(rows, 1)
+    assert {tuple(r) for r in table.read().collect()} == {("a", 1), ("b", 2), (None, 1)}
+    table.update(rows, 1)
+    table.update(rows, 1)
+    assert {tuple(r) for r in table.read().collect()} == {("a", 2), ("b", 4), (None, 2)}
