@@ -2,7 +2,7 @@
 
 1. Every word gets the log-odds of standing in a toxic rather than a clean document, with a
    Dirichlet prior in proportion to its frequency in all documents. Words whose log-odds are
-   not significant count as background.
+   not significant count as background, and weak ones against a passage.
 2. A text is a sequence of such scores, with a small cost for each word. One linear scan finds
    all its maximal segments: the passages whose score can't be raised by growing or cutting them.
 3. The best segment of a clean text follows an extreme-value distribution that depends on the
@@ -29,9 +29,11 @@ from graphyard.session import store
 
 LABELLED_ROWS = 40_000  # labelled documents to learn from, at most
 MODEL_WORDS = 20_000  # words with a score of their own, at most: those with the surest log-odds
-PRIOR_DOCS = 200.0  # weight of the prior, in documents
+PRIOR_DOCS = 50.0  # weight of the prior, in documents
 SURE = 2.5  # standard errors from which log-odds count
 WORD_COST = 0.05
+LEAST_ODDS = 2.0  # log-odds from which a word speaks for toxicity, so that common traits of a text don't add up
+NO_PASSAGE = -10.0  # surprise of a text without any toxic passage
 SIGNIFICANT = 0.01  # chance that a clean text of the same length has such a segment
 _WORDS = re.compile(r"\w+")
 _FLUSH = 300_000
@@ -82,6 +84,8 @@ class ToxicityModel:
 
     def surprise(self, score: float, length: int) -> float:
         """Minus the logarithm of how many such segments clean texts of ``length`` words have."""
+        if score <= 0:
+            return NO_PASSAGE
         return self.scale * score - self.log_k - math.log(max(length, 1))
 
     def evidence(self, text: str | None) -> tuple[float, int, float]:
@@ -93,7 +97,7 @@ class ToxicityModel:
 
     def probability(self, surprise: np.ndarray, passages: np.ndarray) -> np.ndarray:
         a, b, c = self.weights
-        return 1 / (1 + np.exp(-np.clip(a + b * np.clip(surprise, -20, 20) + c * np.log1p(passages), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(a + b * np.clip(surprise, NO_PASSAGE, -NO_PASSAGE) + c * np.log1p(passages), -30, 30)))
 
 
 def _word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
@@ -134,7 +138,7 @@ def _word_scores(counts: DataFrame) -> dict[str, float]:
         F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("error"))
     sure = scored.filter(F.abs("odds") > SURE * F.col("error"))
     best = sure.orderBy(F.desc(F.abs(F.col("odds") / F.col("error"))), "word").limit(MODEL_WORDS)
-    return {r.word: r.odds for r in best.collect()}
+    return {r.word: r.odds - LEAST_ODDS for r in best.collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, learns: Column | None = None) -> ToxicityModel:
@@ -163,7 +167,7 @@ def fit(docs: DataFrame, labels: DataFrame, learns: Column | None = None) -> Tox
     log_k = float((scale * clean["best"] - np.log(clean["length"].clip(lower=1))).mean() - np.euler_gamma) if len(clean) > 20 else 0.0
     model = ToxicityModel(model.words, scale, log_k)
     least = -math.log(-math.log1p(-SIGNIFICANT))
-    x = np.array([(1.0, np.clip(model.surprise(b, n), -20, 20), math.log1p(sum(model.surprise(s, n) >= least for s in f)))
+    x = np.array([(1.0, np.clip(model.surprise(b, n), NO_PASSAGE, -NO_PASSAGE), math.log1p(sum(model.surprise(s, n) >= least for s in f)))
                   for b, n, f in zip(known["best"], known["length"], known["scores"])])
     return ToxicityModel(model.words, scale, log_k, tuple(_logistic(x, known["label"].to_numpy(float))))
 
