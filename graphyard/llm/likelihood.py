@@ -29,8 +29,8 @@ from graphyard.session import store
 
 VOCABULARY, BUCKETS, CLASSES = 8192, 256, 64
 SIDE, EMBEDDED, HIDDEN = 2, 12, 32  # words on each side, numbers for each, hidden units
-STRIDE = 8  # each round of training takes every eighth position of every document, another one each time
-ROUNDS, BATCH, RATE = 2, 256, 0.08
+STRIDE = 4  # training takes every fourth position of every document, shared among the rounds
+ROUNDS, BATCH, RATE = 1, 256, 0.08
 PART = 16_384  # numbers of a network that are averaged together
 _WORDS = re.compile(r"\w+|[^\w\s]+")
 _FLUSH = 300_000
@@ -40,17 +40,33 @@ def words_of(text: str | None) -> list[str]:
     return _WORDS.findall((text or "").lower())
 
 
+class Numbers(dict):
+    """Numbers of the known words; other words get a bucket, which is remembered up to a limit."""
+
+    def __init__(self, known: dict[str, int]):
+        super().__init__(known)
+        self.first, self.most = len(known) + 1, len(known) + _FLUSH
+
+    def __missing__(self, word: str) -> int:
+        number = self.first + zlib.crc32(word.encode("utf-8", "replace")) % BUCKETS
+        if len(self) < self.most:
+            self[word] = number
+        return number
+
+    def __reduce__(self) -> tuple:
+        return Numbers, ({w: n for w, n in self.items() if n < self.first},)
+
+
 @dataclass
 class Vocabulary:
     """Numbers for words, from 1; classes and log shares of their class by number."""
 
-    number: dict[str, int]
+    number: Numbers
     of_class: np.ndarray
     share: np.ndarray
 
     def encode(self, text: str | None) -> np.ndarray:
-        known, first = self.number, len(self.number) + 1
-        return np.array([known.get(w) or first + zlib.crc32(w.encode("utf-8", "replace")) % BUCKETS for w in words_of(text)], dtype=np.int64)
+        return np.array(list(map(self.number.__getitem__, words_of(text))), dtype=np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -78,7 +94,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     order = np.argsort(-mass, kind="stable")
     of_class = np.empty(len(mass), dtype=np.int64)
     of_class[order] = np.minimum((np.cumsum(mass[order]) - mass[order]) / mass.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-    return Vocabulary({r.word: i for i, r in enumerate(top, 1)}, of_class, np.log(mass / np.bincount(of_class, weights=mass, minlength=CLASSES)[of_class]))
+    return Vocabulary(Numbers({r.word: i for i, r in enumerate(top, 1)}), of_class, np.log(mass / np.bincount(of_class, weights=mass, minlength=CLASSES)[of_class]))
 
 
 class Network:
