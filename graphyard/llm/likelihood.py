@@ -128,11 +128,18 @@ class Network:
         error[np.arange(len(classes)), classes] -= 1
         error /= len(classes)
         back = (error @ out.T) * (1 - hidden**2)
-        slope = Network(len(embed), np.zeros_like(self.numbers))
-        np.add.at(slope.parts[0], around.reshape(-1), (back @ into.T).reshape(-1, EMBEDDED))
-        slope.parts[1][:], slope.parts[2][:], slope.parts[3][:], slope.parts[4][:] = x.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)
-        squares += slope.numbers**2
-        self.numbers -= RATE * slope.numbers / np.sqrt(squares + 1e-8)
+        # Only the words at hand have a slope, so only their rows of the embeddings change.
+        flat = around.reshape(-1)
+        order = np.argsort(flat, kind="stable")
+        ranked = flat[order]
+        first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        slope = np.add.reduceat((back @ into.T).reshape(-1, EMBEDDED)[order], first)
+        rows, seen = ranked[first], squares[:embed.size].reshape(embed.shape)
+        seen[rows] += slope**2
+        embed[rows] -= RATE * slope / np.sqrt(seen[rows] + 1e-8)
+        slope = np.concatenate([(x.T @ back).reshape(-1), back.sum(axis=0), (hidden.T @ error).reshape(-1), error.sum(axis=0)])
+        squares[embed.size:] += slope**2
+        self.numbers[embed.size:] -= RATE * slope / np.sqrt(squares[embed.size:] + 1e-8)
 
 
 def windows(ids: np.ndarray) -> np.ndarray:
