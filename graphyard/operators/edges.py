@@ -59,6 +59,11 @@ class EdgeIndex:
             self.heavy = None
         self.light = store(light, self.keys, self.partitions, tag="edges", repartition=True)
 
+    def edges(self) -> DataFrame:
+        """All edges, as stored."""
+        light = self.light.select(*self.columns)
+        return light if self.heavy is None else light.unionByName(self.heavy.select(*self.columns))
+
     def join_sources(self, state: DataFrame, on: Sequence[str] = ("id",)) -> DataFrame:
         """Inner join of the edges with ``state`` where edge ``keys`` equal state ``on``.
 
@@ -70,9 +75,9 @@ class EdgeIndex:
             if k != o:
                 renamed = renamed.withColumnRenamed(o, k)
         state_cols = [c for c in renamed.columns if c not in self.keys]
-        # The state side is hashed per task, read in place when it is bucketed like the
-        # edges; it grows with the graph, so it is never broadcast.
-        light = (self.light.join(renamed.hint("shuffle_hash"), self.keys, "inner")
+        # The state is read in place when it is bucketed like the edges. It grows with the
+        # graph, so it is never broadcast, and merged by key, which can spill.
+        light = (self.light.join(renamed.hint("merge"), self.keys, "inner")
                  .select(*self.columns, *state_cols))
         if self.heavy is None:
             return light

@@ -37,7 +37,10 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
               order: str = "min", group: Sequence[str] = (), senders: DataFrame | None = None,
               max_rounds: int | None = None, alarm: Column | None = None,
               on_limit: type[Exception] = NoConvergenceError,
-              limit_message: str = "labels still change after the round limit") -> DataFrame:
+              limit_message: str = "labels still change after the round limit",
+              rank: Callable[[Column], Column] = lambda label: label,
+              inspect: Callable[[DataFrame], None] | None = None, max_iter: int | None = None,
+              trace: list[DataFrame] | None = None) -> DataFrame:
     """Spread labels along the indexed edges until no label improves.
 
     ``state`` has the ``group`` columns, ``id`` and ``label``; a NULL label sends nothing and
@@ -46,6 +49,11 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
     edge columns and ``dst``. ``alarm``, a boolean over the new state (``id``, ``label``,
     ``changed``), aborts with :class:`NegativeCycleError` when any row sets it. Returns the
     final state: ``group``, ``id``, ``label``.
+
+    An offer replaces a label only if its ``rank`` (by default the label itself) is better.
+    ``inspect`` is called with the state after 8, 16, 32, ... rounds and may raise. ``max_iter``
+    ends the loop after so many rounds with the labels found by then. ``trace`` receives the
+    labels that each round has changed.
     """
     group = list(group)
     keys = group + ["id"]
@@ -57,7 +65,7 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
     frontier = senders if senders is not None else state.where(F.col("label").isNotNull())
     frontier = frontier.select(*keys, "label")
     rounds = 0
-    while True:
+    while max_iter is None or rounds < max_iter:
         if max_rounds is not None and rounds >= max_rounds:
             raise on_limit(limit_message)
         rounds += 1
@@ -67,9 +75,9 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
             .where(F.col("offer").isNotNull())
             .groupBy(*keys).agg(merge("offer").alias("offer"))
         )
-        merged = (state.select(*keys, F.col("label").alias("old")).hint("shuffle_hash")
+        merged = (state.select(*keys, F.col("label").alias("old")).hint("merge")
                   .join(offers, keys, "full_outer"))
-        improved = F.col("offer").isNotNull() & (F.col("old").isNull() | better(F.col("offer"), F.col("old")))
+        improved = F.col("offer").isNotNull() & (F.col("old").isNull() | better(rank(F.col("offer")), rank(F.col("old"))))
         new_state = merged.select(
             *keys,
             F.when(improved, F.col("offer")).otherwise(F.col("old")).alias("label"),
@@ -84,4 +92,8 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
         if not values[0]:
             break
         frontier = state.where(F.col("changed")).select(*keys, "label")
+        if trace is not None:
+            trace.append(frontier)
+        if inspect is not None and rounds >= 8 and rounds & (rounds - 1) == 0:
+            inspect(state)
     return state.select(*keys, "label")

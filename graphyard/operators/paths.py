@@ -12,8 +12,10 @@ Labels are kept only for reached vertices, so the state grows with what the sear
 Unreached vertices get NULL (or an empty path) when the result is joined back to the vertices.
 
 A reachable cycle of negative weight makes costs undefined. Route labels detect it as soon as
-an improved route passes through its own end; cost labels detect it when labels still change
-after as many rounds as there are vertices, the most a cycle-free graph can need.
+an improved route passes through its own end. Cost labels carry the vertex before them where a
+negative edge could lie on a cycle. A label is replaced only by a strictly smaller cost, so vertices
+that lead to each other in a circle lie on a negative cycle. The search looks for such circles
+after 8, 16, 32, ... rounds.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from graphyard.graph import Graph
 from graphyard.operators.edges import EdgeIndex
 from graphyard.operators.fixpoint import NegativeCycleError, propagate
+from graphyard.session import store
 
 NEGATIVE_CYCLE = "a cycle of negative total weight is reachable from the source"
 
@@ -64,17 +67,20 @@ def seed_source(vertices: DataFrame, source, with_path: bool = False) -> DataFra
     return joined.select(*cols)
 
 
-def relax_edges(g: Graph, cost: str = "cost", weight: str = "weight") -> DataFrame:
+def relax_edges(g: Graph, cost: str = "cost", weight: str = "weight", path: str | None = None) -> DataFrame:
     """One Bellman-Ford round as a table: edges from a reached source that would lower the
-    destination's current ``cost``, with the offered cost ``src cost + weight`` (64-bit)."""
+    destination's current ``cost``, with the offered cost ``src cost + weight`` (64-bit). With
+    ``path``, the vertex column holding each route, also the source's route extended by ``dst``."""
     state = g.vertices.select("id", F.col(cost).cast("bigint").alias("c"))
+    senders = state if path is None else g.vertices.select("id", F.col(cost).cast("bigint").alias("c"), F.col(path).alias("src_path"))
+    extended = [] if path is None else [F.array_append("src_path", F.col("dst")).alias("path")]
     e = g.edges.where(F.col(weight).isNotNull())
-    offered = (e.join(state.withColumnRenamed("id", "src").withColumnRenamed("c", "src_cost"), "src")
+    offered = (e.join(senders.withColumnRenamed("id", "src").withColumnRenamed("c", "src_cost"), "src")
                .where(F.col("src_cost").isNotNull())
                .withColumn("offer", F.col("src_cost") + F.col(weight).cast("bigint")))
     return (offered.join(state.withColumnRenamed("id", "dst").withColumnRenamed("c", "dst_cost"), "dst")
             .where(F.col("dst_cost").isNull() | (F.col("dst_cost") > F.col("offer")))
-            .select("src", "dst", F.col("offer").alias("cost")))
+            .select("src", "dst", F.col("offer").alias("cost"), *extended))
 
 
 def _hop_label() -> Column:
@@ -112,38 +118,90 @@ def hop_counts(g: Graph, source, index: EdgeIndex | None = None) -> DataFrame:
             .select("id", F.col("label").cast("int").alias("hops")))
 
 
+def _cycle_possible(edges: DataFrame, weight: str) -> bool:
+    """Whether some edge of negative weight can be followed by another edge."""
+    ends = edges.where(F.col(weight) < 0).select(F.col("dst").alias("id"))
+    return not ends.join(edges.select(F.col("src").alias("id")), "id", "left_semi").isEmpty()
+
+
+def _leads_back(links: DataFrame, keys: list[str], vertices: int) -> bool:
+    """Whether following ``links`` (``keys``, ``via``) from some vertex never ends.
+
+    Every round doubles the length of all links. Those that run past a start drop out, and what is
+    left once they are longer than there are vertices must go in a circle.
+    """
+    group = keys[:-1]
+    for _ in range(vertices.bit_length()):
+        onward = links.select(*group, F.col("id").alias("via"), F.col("via").alias("next"))
+        links = store(links.join(onward, [*group, "via"]).select(*keys, F.col("next").alias("via")), tag="links")
+        if links.isEmpty():
+            return False
+    return True
+
+
 def reached_costs(g: Graph, sources: DataFrame, weight: str = "weight",
-                  index: EdgeIndex | None = None, group: str | None = None) -> DataFrame:
+                  index: EdgeIndex | None = None, group: str | None = None,
+                  max_iter: int | None = None, trace: list[DataFrame] | None = None) -> DataFrame:
     """Cheapest costs from each row of ``sources`` (``id``) to the vertices it reaches.
 
     With ``group``, the result has a column of that name holding the source of each row, and
-    all sources run in the same rounds. Raises :class:`NegativeCycleError` if labels still
-    change after as many rounds as there are vertices.
+    all sources run in the same rounds. Raises :class:`NegativeCycleError` on a reachable cycle
+    of negative weight. ``max_iter`` limits the edges of a route; ``trace`` receives the labels
+    that each round has changed.
     """
     g = g.linked()
     idx = index or EdgeIndex(g.edges.select("src", "dst", weight))
-    seed = _seed(sources, F.lit(0).cast("bigint"), group)
-    n = _vertex_count(g)
-    return propagate(idx, seed, _cost_label(weight), order="min",
-                     group=[group] if group else [], max_rounds=max(n, 1),
-                     on_limit=NegativeCycleError, limit_message=NEGATIVE_CYCLE)
-
-
-def shortest_costs(g: Graph, source, weight: str = "weight") -> DataFrame:
+    n = max(_vertex_count(g), 1)
+    groups = [group] if group else []
+    limits = {"group": groups, "max_rounds": n, "on_limit": NegativeCycleError, "limit_message": NEGATIVE_CYCLE,
+              "max_iter": max_iter, "trace": trace}
+    zero = F.lit(0).cast("bigint")
+    if max_iter is not None or not _cycle_possible(idx.edges(), weight):
+        return propagate(idx, _seed(sources, zero, group), _cost_label(weight), **limits)
+
+    def inspect(state: DataFrame) -> None:
+        links = state.where(F.col("label.via").isNotNull()).select(*groups, "id", F.col("label.via").alias("via"))
+        if _leads_back(links, [*groups, "id"], n):
+            raise NegativeCycleError(NEGATIVE_CYCLE)
+
+    unled = F.lit(None).cast(g.vertices.schema["id"].dataType)
+    seed = _seed(sources, F.struct(zero.alias("cost"), unled.alias("via")), group)
+    extend = lambda: F.struct((F.col("label.cost") + F.col(weight)).alias("cost"), F.col("src").alias("via"))
+    found = propagate(idx, seed, extend, rank=lambda label: label["cost"], inspect=inspect, **limits)
+    if trace is not None:
+        trace[:] = [t.withColumn("label", F.col("label.cost")) for t in trace]
+    return found.withColumn("label", F.col("label.cost"))
+
+
+def shortest_costs(g: Graph, source, weight: str = "weight", max_iter: int | None = None) -> DataFrame:
     """``id, cost``: the cheapest total ``weight`` from ``source``; NULL when unreachable.
-    Edges with a NULL weight are skipped."""
+    Edges with a NULL weight are skipped. With ``max_iter``, only routes of at most so many
+    edges count, and negative cycles are no error."""
     g = g.with_edges(g.edges.where(F.col(weight).isNotNull())
                      .withColumn(weight, F.col(weight).cast("bigint")))
     src = source_rows(g.vertices, source)
-    reached = reached_costs(g, src, weight)
+    reached = reached_costs(g, src, weight, max_iter=max_iter)
     return (g.vertices.select("id").join(reached, "id", "left")
             .select("id", F.col("label").alias("cost")))
 
 
-def shortest_paths(g: Graph, source, weight: str = "weight") -> DataFrame:
+def costs_by_length(g: Graph, source, weight: str = "weight") -> DataFrame:
+    """``id, routes, cost``: the cheapest cost over at most ``routes`` edges, for every number of
+    edges at which it falls. The source has cost 0 over 0 edges."""
+    g = g.with_edges(g.edges.where(F.col(weight).isNotNull())
+                     .withColumn(weight, F.col(weight).cast("bigint")))
+    src, falls = source_rows(g.vertices, source), []
+    reached_costs(g, src, weight, trace=falls)
+    found = src.select("id", F.lit(0).alias("routes"), F.lit(0).cast("bigint").alias("cost"))
+    for edges, labels in enumerate(falls, 1):
+        found = found.unionByName(labels.select("id", F.lit(edges).alias("routes"), F.col("label").alias("cost")))
+    return found
+
+
+def shortest_paths(g: Graph, source, weight: str = "weight", max_iter: int | None = None) -> DataFrame:
     """``id, cost, path``: a cheapest route from ``source`` including both ends; among equally
     cheap routes the one with fewest edges, then the smallest id sequence. Unreached vertices
-    have cost NULL and an empty path."""
+    have cost NULL and an empty path. ``max_iter`` limits the number of edges of a route."""
     g = g.linked()
     g = g.with_edges(g.edges.where(F.col(weight).isNotNull())
                      .withColumn(weight, F.col(weight).cast("bigint")))
@@ -154,7 +212,7 @@ def shortest_paths(g: Graph, source, weight: str = "weight") -> DataFrame:
     # An improved route that visits its own end again went round a negative cycle.
     loops = F.array_position(F.col("label.path"), F.col("id")) < F.size(F.col("label.path"))
     reached = propagate(idx, seed, _route_label(weight), order="min",
-                        max_rounds=max(_vertex_count(g), 1), alarm=loops,
+                        max_rounds=max(_vertex_count(g), 1), alarm=loops if max_iter is None else None, max_iter=max_iter,
                         on_limit=NegativeCycleError, limit_message=NEGATIVE_CYCLE)
     id_type = g.vertices.schema["id"].dataType.simpleString()
     return (g.vertices.select("id").join(reached, "id", "left")

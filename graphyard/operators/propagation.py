@@ -24,23 +24,25 @@ def dominating_edges(g: Graph, value: str = "value") -> DataFrame:
     return t.where(s.isNotNull() & (d.isNull() | (s > d))).select("src", "dst", s.alias(value))
 
 
-def _spread(g: Graph, value: str, order: str) -> DataFrame:
+def _spread(g: Graph, value: str, order: str, max_iter: int | None) -> DataFrame:
     check_vertex_ids(g)
     g = g.linked()
     index = EdgeIndex(g.edges.select("src", "dst"))
     state = g.vertices.select("id", F.col(value).alias("label"))
-    out = propagate(index, state, lambda: F.col("label"), order=order)
+    out = propagate(index, state, lambda: F.col("label"), order=order, max_iter=max_iter)
     return out.select("id", F.col("label").cast(g.vertices.schema[value].dataType).alias(value))
 
 
-def propagate_max(g: Graph, value: str = "value") -> DataFrame:
-    """``id, value``: the largest non-NULL value over the vertex and all vertices reaching it."""
-    return _spread(g, value, "max")
+def propagate_max(g: Graph, value: str = "value", max_iter: int | None = None) -> DataFrame:
+    """``id, value``: the largest non-NULL value over the vertex and all vertices reaching it, over
+    at most ``max_iter`` edges if given."""
+    return _spread(g, value, "max", max_iter)
 
 
-def propagate_min(g: Graph, value: str = "value") -> DataFrame:
-    """``id, value``: the smallest non-NULL value over the vertex and all vertices reaching it."""
-    return _spread(g, value, "min")
+def propagate_min(g: Graph, value: str = "value", max_iter: int | None = None) -> DataFrame:
+    """``id, value``: the smallest non-NULL value over the vertex and all vertices reaching it, over
+    at most ``max_iter`` edges if given."""
+    return _spread(g, value, "min", max_iter)
 
 
 def reachable_max(g: Graph, value: str = "value") -> DataFrame:

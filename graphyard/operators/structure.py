@@ -14,9 +14,15 @@ from graphyard.graph import Graph
 def degrees(g: Graph) -> DataFrame:
     """``id, in_degree, out_degree`` for every vertex, counting parallel edges each time; a
     self-loop adds one to both. Edges to or from non-vertices are not counted."""
-    g = g.linked()
-    out_deg = g.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = g.edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    # An edge meets the vertices at its far end only: the last join drops unknown ids of the near end.
+    # So no edges lie together by the key they are counted by, and a hub's are counted where they are.
+    ids = g.vertices.select("id")
+    to_vertex = from_vertex = g.edges
+    if not g.is_linked:
+        to_vertex = g.edges.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+        from_vertex = g.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+    out_deg = to_vertex.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    in_deg = from_vertex.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
     return (g.vertices.select("id").join(in_deg, "id", "left").join(out_deg, "id", "left")
             .select("id", F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
                     F.coalesce("out_degree", F.lit(0)).alias("out_degree")))
@@ -86,10 +92,10 @@ def mutual_pairs(g: Graph) -> DataFrame:
 
 
 def distinct_in_neighbours(g: Graph) -> DataFrame:
-    """``id, followers``: the number of distinct other vertices with an edge to each vertex
-    that has at least one."""
-    return (g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-            .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers")))
+    """``id, followers``: the number of distinct other vertices with an edge to each vertex."""
+    counts = (g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+              .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers")))
+    return g.vertices.select("id").join(counts, "id", "left").select("id", F.coalesce("followers", F.lit(0)).alias("followers"))
 
 
 def summary(g: Graph, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphyard.graph import Graph
+from graphyard.graph import Graph, tagged_union
 from graphyard.operators import ranking, structure
 from graphyard.operators.components import component_labels
 from graphyard.operators.paths import hop_counts
@@ -18,7 +18,7 @@ from graphyard.operators.topk import top_k, top_k_sum
 from graphyard.plans.common import most_linked, write_table, write_text
 from graphyard.session import output_dir, store
 from graphyard.sources import ingest, lines
-from graphyard.sources.graphs import load_article_graph, table
+from graphyard.sources.graphs import article_graph, load_article_graph, table
 
 
 def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,6 +78,17 @@ def _kept_graph(spark: SparkSession, folder: str) -> Graph:
     return load_article_graph(spark, folder, keep_vertices=True)
 
 
+def article_text_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The article graph built from plain text files, to which the lines are written first; both
+    tables are stored and returned tagged."""
+    out = output_dir(spark, "article_text_graph", out_dir)
+    for name in ("article_lines", "link_lines"):
+        write_text(_lines(spark, folder, name), f"{out}/{name}")
+    g = article_graph(lines.read_lines(spark, f"{out}/article_lines", "text"), lines.read_lines(spark, f"{out}/link_lines", "text"))
+    stored = Graph(write_table(g.vertices.select("id", "name"), f"{out}/vertices"), write_table(g.edges, f"{out}/edges"))
+    return tagged_union(stored).select("kind", "id", "name", "src", "dst")
+
+
 def wiki_pagerank(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every article with its PageRank at damping 0.85 after 10 rounds, stored as a table."""
     out = output_dir(spark, "wiki_pagerank", out_dir)
@@ -150,12 +161,12 @@ def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming and outgoing link counts of every article."""
-    return structure.degrees(_graph(spark, folder))
+    return structure.degrees(_kept_graph(spark, folder))
 
 
 def article_components(spark: SparkSession, folder: str) -> DataFrame:
     """Islands of articles joined by links in either direction, with their sizes."""
-    g = _kept_graph(spark, folder)
+    g = _kept_graph(spark, folder).linked()
     labels = store(component_labels(g.edges), tag="components")
     islands = g.vertices.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     return islands.join(islands.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("id", "component", "size")
@@ -164,7 +175,7 @@ def article_components(spark: SparkSession, folder: str) -> DataFrame:
 def article_link_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One text line per article with the number of articles it links to, written to a folder."""
     out = output_dir(spark, "article_link_report", out_dir)
-    g = _kept_graph(spark, folder)
+    g = _kept_graph(spark, folder).linked()
     targets = g.edges.select("src", "dst").distinct().groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     line = F.concat(F.coalesce("name", F.lit("null")), F.lit(" links to "), F.coalesce("n", F.lit(0)).cast("string"), F.lit(" articles"))
     lines = write_table(g.vertices.join(targets, "id", "left").select("id", line.alias("line")), f"{out}/table")
@@ -174,7 +185,7 @@ def article_link_report(spark: SparkSession, folder: str, out_dir: str | None =
 
 def top_linked_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The ten articles with the most incoming links; ties by id."""
-    g = _graph(spark, folder)
+    g = _kept_graph(spark, folder)
     deg = structure.degrees(g).join(g.vertices, "id").select("id", "name", "in_degree")
     return top_k(deg, "in_degree", 10)
 
@@ -266,6 +277,9 @@ READ_VERTICES_SQL = "WITH" + _LINE_FIELDS + "\nSELECT f[1] AS id, f[2] AS name F
 READ_EDGES_SQL = "WITH" + _LINE_FIELDS + "\nSELECT f[1] AS src, f[2] AS dst FROM link_fields"
 ARTICLE_TABLE_SQL = "WITH" + _LINE_FIELDS + "\nSELECT id, name FROM articles"
 ARTICLE_REJECTS_SQL = "WITH" + _LINE_FIELDS + "\nSELECT line FROM article_fields WHERE f[1] = ''"
+ARTICLE_GRAPH_ROWS_SQL = "WITH" + _LINE_FIELDS + """
+SELECT 'vertex' AS kind, id, name, NULL AS src, NULL AS dst FROM articles
+UNION ALL SELECT 'edge', NULL, NULL, src, dst FROM links"""
 LINK_TABLE_SQL = "WITH" + _LINE_FIELDS + """
 SELECT f[1] AS src, f[2] AS dst, count(*)::BIGINT AS lines FROM link_fields
 WHERE tabbed AND f[1] <> '' AND f[2] <> '' GROUP BY f[1], f[2]"""

@@ -135,6 +135,18 @@ def shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     return paths.shortest_paths(g, smallest(g.vertices))
 
 
+def capped_shortest_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """How every place's cheapest cost from the source falls as more routes may be used."""
+    g = _cost_graph(spark, folder)
+    return paths.costs_by_length(g, smallest(g.vertices))
+
+
+def route_path_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """How many routes each place's cheapest route from the source takes."""
+    found = shortest_paths(spark, folder)
+    return found.select("id", F.when(F.size("path") > 0, F.size("path") - 1).alias("hops"))
+
+
 def label_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Cheapest costs from the source with each place's label."""
     g = _cost_graph(spark, folder)
@@ -365,3 +377,14 @@ PLACE_GRAPH_ROWS_SQL = """
 SELECT 'vertex' AS kind, id, label, value, NULL::BIGINT AS src, NULL::BIGINT AS dst, NULL::INT AS weight FROM places
 UNION ALL
 SELECT 'edge', NULL, NULL, NULL, src, dst, weight FROM routes"""
+CAPPED_COSTS_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + """,
+s(k, id, cost) AS (
+  SELECT 0, id, 0::BIGINT FROM origin
+  UNION ALL
+  SELECT k + 1, id, min(cost) FROM (
+    SELECT s.k, e.dst AS id, s.cost + e.weight AS cost FROM s JOIN ce e ON e.src = s.id WHERE s.k < 40)
+  GROUP BY k, id),
+best AS (SELECT id, k, cost, min(cost) OVER (PARTITION BY id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM s)
+SELECT id, k AS routes, cost FROM best WHERE before IS NULL OR cost < before"""
+ROUTE_LENGTHS_SQL = ("WITH RECURSIVE" + _PLACE_GRAPH + "," + _ROUTES
+                     + "\nSELECT id, CASE WHEN len(path) > 0 THEN (len(path) - 1)::INT END AS hops FROM routes_found")

@@ -21,17 +21,13 @@ PERSON = T.StructType([T.StructField("id", T.StringType()), T.StructField("name"
 RELATION = T.StructType([T.StructField("src", T.StringType()), T.StructField("dst", T.StringType()),
                          T.StructField("relationship", T.StringType())])
 
-# Distinct relationship kinds above this count are refused: every kind gets its own ranking of
-# all people, so the work grows with the number of kinds.
-MAX_KINDS = 1000
-
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, folder, "people"), table(spark, folder, "relations")
 
 
-def _graph(spark: SparkSession, folder: str) -> Graph:
-    return social_graph(*_tables(spark, folder))
+def _graph(spark: SparkSession, folder: str, link: bool = True) -> Graph:
+    return social_graph(*_tables(spark, folder), link)
 
 
 def social_graph_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -46,32 +42,26 @@ def social_graph_build(spark: SparkSession, folder: str, out_dir: str | None = N
 
 def social_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Every person's PageRank at damping 0.85 after 10 rounds."""
-    return ranking.pagerank(_graph(spark, folder), 0.85, 10).select("id", "pagerank")
+    return ranking.pagerank(_graph(spark, folder, link=False), 0.85, 10).select("id", "pagerank")
 
 
 def social_tuned_pagerank(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The ten top people at the most stable of the 21 PageRank settings; the grid is stored."""
     out = output_dir(spark, "social_tuned_pagerank", out_dir)
-    best_ranks, _ = tuned_top_articles(_graph(spark, folder), out)
+    best_ranks, _ = tuned_top_articles(_graph(spark, folder, link=False), out)
     return top_k(best_ranks, "pagerank", 10).select("id", "pagerank")
 
 
-def _kinds_graph(spark: SparkSession, folder: str) -> tuple[Graph, list[str]]:
-    g = _graph(spark, folder)
+def _kinds_graph(spark: SparkSession, folder: str) -> Graph:
+    g = _graph(spark, folder, link=False)
     edges = (g.edges.select("src", "dst", relationship_kind(F.col("relationship")).alias("kind"))
              .where(F.col("kind").isNotNull()))
-    kinds = [r[0] for r in edges.select("kind").distinct().limit(MAX_KINDS + 1).collect()]
-    if len(kinds) > MAX_KINDS:
-        raise ValueError(f"more than {MAX_KINDS} relationship kinds")
-    return g.with_edges(edges), sorted(kinds)
+    return g.with_edges(edges)
 
 
 def relationship_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank (0.85, 10 rounds) of all people within each relationship kind."""
-    g, kinds = _kinds_graph(spark, folder)
-    if not kinds:
-        return spark.createDataFrame([], "relationship string, id string, pagerank double")
-    ranks = ranking.pagerank(g, 0.85, 10, group="kind", groups=kinds)
+    ranks = ranking.pagerank(_kinds_graph(spark, folder), 0.85, 10, group="kind")
     return ranks.select(F.col("kind").alias("relationship"), "id", "pagerank")
 
 
@@ -111,7 +101,7 @@ def people_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def social_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming and outgoing relation counts of every person."""
-    return structure.degrees(_graph(spark, folder))
+    return structure.degrees(_graph(spark, folder, link=False))
 
 
 def social_hop_distances(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,10 +47,12 @@ def cost_graph(places: DataFrame, routes: DataFrame) -> Graph:
     return g.with_edges(g.edges.withColumn("weight", F.col("weight").cast("bigint")))
 
 
-def social_graph(people: DataFrame, relations: DataFrame) -> Graph:
-    """Distinct non-NULL person ids and the relations between two of them."""
+def social_graph(people: DataFrame, relations: DataFrame, link: bool = True) -> Graph:
+    """Distinct non-NULL person ids and the relations between two of them. Without ``link`` it still
+    has the other relations, for operators that drop them themselves."""
     vertices = people.where(F.col("id").isNotNull()).select("id").distinct()
-    return Graph(vertices, relations).linked()
+    g = Graph(vertices, relations)
+    return g.linked() if link else g
 
 
 def load_article_graph(spark: SparkSession, folder: str, keep_vertices: bool = False) -> Graph:
@@ -59,7 +61,8 @@ def load_article_graph(spark: SparkSession, folder: str, keep_vertices: bool = F
     With ``keep_vertices``, the parsed article table is written once, bucketed by ``id``,
     for jobs that read it several times (edge filtering, the starting state of a loop and
     the final naming of results); they then read the stored table instead of parsing the
-    article lines again each time.
+    article lines again each time. These jobs drop links to unknown articles themselves, so the
+    graph still has them.
     """
     article_lines = table(spark, folder, "article_lines")
     link_lines = table(spark, folder, "link_lines")
@@ -67,16 +70,12 @@ def load_article_graph(spark: SparkSession, folder: str, keep_vertices: bool = F
         return article_graph(article_lines, link_lines)
     vertices = store(article_vertices(article_lines), ["id"], tag="articles", repartition=True)
     edges = read_edges(link_lines).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    return Graph(vertices, edges).linked()
+    return Graph(vertices, edges)
 
 
 def load_place_graph(spark: SparkSession, folder: str) -> Graph:
     return place_graph(table(spark, folder, "places"), table(spark, folder, "routes"))
 
 
-def load_cost_graph(spark: SparkSession, folder: str) -> Graph:
-    return cost_graph(table(spark, folder, "places"), table(spark, folder, "routes"))
-
-
 def load_social_graph(spark: SparkSession, folder: str) -> Graph:
     return social_graph(table(spark, folder, "people"), table(spark, folder, "relations"))

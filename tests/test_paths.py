@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from graphyard.graph import Graph
 from graphyard.operators import labels, paths
 from graphyard.operators.edges import EdgeIndex
 from graphyard.operators.fixpoint import NegativeCycleError
-from tests.helpers import as_map, weighted
+from tests.helpers import as_map, graph, weighted
 
 F2_EDGES = [(1, 2, 4), (1, 3, 2), (2, 3, 5), (2, 4, 10), (3, 5, 3), (5, 4, 4), (4, 6, 11)]
 F2_LABELS = [(1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "E"), (6, "F")]
@@ -163,3 +164,33 @@ def test_hot_sources_are_spread_and_give_the_same_answers(spark):
         {v: (want[v][0], want[v][2]) for v in range(n)}
     costs = as_map(paths.shortest_costs(g, 0), value="cost")
     assert costs == {v: want[v][0] for v in range(n)}
+
+
+def test_small_negative_cycle_in_a_large_graph_is_found_early(spark):
+    chain = spark.range(10_000).selectExpr("id", "id + 1 AS dst", "1L AS weight")
+    cycle = [(0, 20_000, 1), (20_000, 20_001, 1), (20_001, 20_002, 1), (20_002, 20_000, -3)]
+    edges = chain.toDF("src", "dst", "weight").union(spark.createDataFrame(cycle, "src long, dst long, weight long"))
+    ids = spark.range(10_001).union(spark.range(20_000, 20_003))
+    with pytest.raises(NegativeCycleError):
+        paths.shortest_costs(Graph(ids, edges), 0)
+
+
+def test_negative_edges_off_any_cycle_are_no_error(spark):
+    edges = [(i, i + 1, -1 if i % 2 else 2) for i in range(1, 20)] + [(3, 2, 1)]
+    costs = as_map(paths.shortest_costs(weighted(spark, edges), 1), value="cost")
+    assert (costs[2], costs[3], costs[20]) == (-1, 1, 8)  # ten steps of -1 and nine of 2
+
+
+def test_limited_rounds_and_falling_costs(spark):
+    g = weighted(spark, [(1, 3, 9), (1, 2, 1), (2, 3, 1), (3, 4, 1)])
+    assert as_map(paths.shortest_costs(g, 1, max_iter=1), value="cost") == {1: 0, 2: 1, 3: 9, 4: None}
+    assert as_map(paths.shortest_paths(g, 1, max_iter=2))[4].path == [1, 3, 4]
+    falls = {tuple(r) for r in paths.costs_by_length(g, 1).collect()}
+    assert falls == {(1, 0, 0), (2, 1, 1), (3, 1, 9), (3, 2, 2), (4, 2, 10), (4, 3, 3)}
+
+
+def test_relaxing_edges_extends_routes(spark):
+    g = graph(spark, [(1, 0, [1]), (2, 5, [1, 2]), (3, None, [])], [(1, 2, 3), (2, 3, 1), (1, 9, 1)],
+              "id long, cost long, path array<long>", "src long, dst long, weight long")
+    rows = {tuple(map(str, r)) for r in paths.relax_edges(g, path="path").collect()}
+    assert rows == {("1", "2", "3", "[1, 2]"), ("2", "3", "6", "[1, 2, 3]")}

@@ -68,6 +68,9 @@ CASES = {
     "social_degrees": (social.social_degrees, social.PERSON_DEGREES_SQL),
     "social_hop_distances": (social.social_hop_distances, social.SEPARATION_SQL),
     "social_fill_missing": (social.social_fill_missing, social.FILLED_PEOPLE_SQL),
+    "capped_shortest_costs": (places.capped_shortest_costs, places.CAPPED_COSTS_SQL),
+    "route_path_lengths": (places.route_path_lengths, places.ROUTE_LENGTHS_SQL),
+    "article_text_graph": (articles.article_text_graph, articles.ARTICLE_GRAPH_ROWS_SQL),
     "graph_summary": (summary.graph_summary, summary.GRAPH_SUMMARY_SQL),
     "article_stream_ingest": (streams.article_stream_ingest, articles.ARTICLE_TABLE_SQL),
     "link_stream_ingest": (streams.link_stream_ingest, articles.LINK_TABLE_SQL),

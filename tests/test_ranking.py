@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from graphyard.graph import property_graph
+from graphyard.graph import Graph, property_graph
 from graphyard.operators import ranking
 from graphyard.operators.topk import top_k, top_k_sum
 from tests.helpers import as_map, close, graph
@@ -107,7 +108,7 @@ def test_top_k_sum(spark):
 def test_grouped_pagerank_matches_separate_graphs(spark):
     edges = [(1, 2, "x"), (2, 1, "x"), (2, 3, "y"), (3, 3, "y"), (1, 3, "x")]
     g = graph(spark, [(i,) for i in range(1, 5)], edges, "id long", "src long, dst long, kind string")
-    got = ranking.pagerank(g, 0.85, 10, group="kind", groups=["x", "y"]).collect()
+    got = ranking.pagerank(g, 0.85, 10, group="kind").collect()
     assert len(got) == 8
     for kind in ("x", "y"):
         sub = [(s, d) for s, d, k in edges if k == kind]
@@ -133,3 +134,10 @@ def test_converged_matches_linear_solve(spark):
     exact = r * n / r.sum()
     for v in range(1, n + 1):
         assert got[v] == pytest.approx(exact[v - 1], rel=1e-6)
+
+
+def test_many_groups_are_ranked(spark):
+    edges = spark.range(1_500).selectExpr("1L AS src", "2L AS dst", "concat('kind ', id) AS kind")
+    ranks = ranking.pagerank(Graph(spark.range(1, 4), edges), 0.5, 3, group="kind")
+    found = {(r.id, round(r.pagerank, 9), r.n) for r in ranks.groupBy("id", "pagerank").agg(F.count("kind").alias("n")).collect()}
+    assert found == {(1, round(6 / 7, 9), 1500), (2, round(9 / 7, 9), 1500), (3, round(6 / 7, 9), 1500)}
