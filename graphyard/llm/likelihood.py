@@ -3,7 +3,9 @@
 The network sees the two words on either side of a position and predicts the word between them.
 A document's score is the sum of the log-probabilities of all its words, each given both sides.
 
-* The vocabulary is the most frequent words of all documents; the others share buckets by hash.
+* The network knows the most frequent words of all documents; to it, the others share buckets by
+  hash. Their own counts come from the table of all words, which is joined to the documents' rare
+  words, so each word has a probability of its own.
 * Words are grouped in classes of about equal mass. The network predicts the class, and the word's
   share of its class, counted over all documents, does the rest. So a position costs little.
 * Every partition trains a copy of the network on its own documents, and the copies are averaged,
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphyard.llm.text import read
@@ -59,14 +61,15 @@ class Numbers(dict):
 
 @dataclass
 class Vocabulary:
-    """Numbers for words, from 1; classes and log shares of their class by number."""
+    """Numbers for words, from 1; classes and log shares of their class by number. For a bucket,
+    the share is that of a word that occurs once."""
 
     number: Numbers
     of_class: np.ndarray
     share: np.ndarray
 
-    def encode(self, text: str | None) -> np.ndarray:
-        return np.array(list(map(self.number.__getitem__, words_of(text))), dtype=np.int64)
+    def encode(self, words: list[str]) -> np.ndarray:
+        return np.array(list(map(self.number.__getitem__, words)), dtype=np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -86,7 +89,6 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Number the most frequent words and group them, and the buckets of the rest, in classes."""
-    counts = store(counts, tag="word_counts")
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     rest = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(r.word,) for r in top], "word string")), "word", "left_anti")
     bucket = {r.bucket: r.n for r in rest.groupBy((F.crc32("word") % BUCKETS).alias("bucket")).agg(F.sum("n").alias("n")).collect()}
@@ -94,7 +96,18 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     order = np.argsort(-mass, kind="stable")
     of_class = np.empty(len(mass), dtype=np.int64)
     of_class[order] = np.minimum((np.cumsum(mass[order]) - mass[order]) / mass.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-    return Vocabulary(Numbers({r.word: i for i, r in enumerate(top, 1)}), of_class, np.log(mass / np.bincount(of_class, weights=mass, minlength=CLASSES)[of_class]))
+    count = np.where(np.arange(len(mass)) <= len(top), mass, 1.0)
+    return Vocabulary(Numbers({r.word: i for i, r in enumerate(top, 1)}), of_class, np.log(count / np.bincount(of_class, weights=mass, minlength=CLASSES)[of_class]))
+
+
+@dataclass
+class Model:
+    """What is learned from documents: the vocabulary, the network's numbers and the counts of all
+    words (``word``, ``n``), a table that grows with the documents."""
+
+    vocabulary: Vocabulary
+    numbers: np.ndarray
+    counts: DataFrame
 
 
 class Network:
@@ -163,10 +176,11 @@ def _averaged(copies: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r.numbers, dtype=np.float32) for r in copies.orderBy("part").collect()])
 
 
-def fit(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+def fit(docs: DataFrame) -> Model:
     """Learn the vocabulary and the network from all ``docs`` (``text``)."""
     spark = docs.sparkSession
-    vocabulary = build_vocabulary(count_words(docs))
+    counts = store(count_words(docs), tag="word_counts")
+    vocabulary = build_vocabulary(counts)
     known, network = spark.sparkContext.broadcast(vocabulary), Network(len(vocabulary.of_class))
     for turn in range(ROUNDS):
         start = spark.sparkContext.broadcast(network.numbers)
@@ -179,7 +193,7 @@ def fit(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
                 member = int(batch["member"].iloc[0]) if len(batch) else member
                 around, targets = [np.empty((0, 2 * SIDE), dtype=np.int64)], [np.empty(0, dtype=np.int64)]
                 for text in batch["text"]:
-                    ids = words.encode(text)
+                    ids = words.encode(words_of(text))
                     at = slice(turn * STRIDE // ROUNDS, None, STRIDE)
                     around.append(windows(ids)[at])
                     targets.append(words.of_class[ids[at]])
@@ -195,33 +209,42 @@ def fit(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
         copies = docs.select("text", F.spark_partition_id().alias("member")).mapInPandas(learn, "part int, member int, examples long, numbers binary")
         averaged = _averaged(copies) if not docs.isEmpty() else network.numbers
         network = Network(len(vocabulary.of_class), averaged if len(averaged) else network.numbers)
-    return vocabulary, network.numbers
+    return Model(vocabulary, network.numbers, counts)
 
 
-def pseudo_likelihood(text: Column, model: tuple[Vocabulary, np.ndarray], spark: SparkSession) -> Column:
-    """A struct for each text: ``n_words`` and ``log_likelihood``, the sum over its words. Both are 0
-    for NULL, empty and word-less texts."""
-    shared = spark.sparkContext.broadcast(model)
+def pseudo_likelihood(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For each row of ``docs`` its id, ``n_words`` and ``log_likelihood``, the sum over its words.
+    Both are 0 for NULL, empty and word-less texts. A word that the model has never met counts
+    as half an occurrence."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.numbers))
 
-    @F.pandas_udf("n_words long, log_likelihood double")
+    @F.pandas_udf("n_words long, known double, rare array<string>")
     def rate(texts: pd.Series) -> pd.DataFrame:
         words, numbers = shared.value
         network, out = Network(len(words.of_class), numbers), []
         for text in texts:
-            ids, total = words.encode(text), 0.0
+            found = words_of(text)
+            ids, total = words.encode(found), 0.0
             around = windows(ids)
             for i in range(0, len(ids), 4096):
                 target = ids[i:i + 4096]
                 scores = network.log_classes(around[i:i + 4096])[2]
                 total += float(scores[np.arange(len(target)), words.of_class[target]].sum(dtype=float) + words.share[target].sum())
-            out.append((len(ids), total))
-        return pd.DataFrame(out, columns=["n_words", "log_likelihood"])
+            out.append((len(ids), total, [found[i] for i in np.flatnonzero(ids >= words.number.first)]))
+        return pd.DataFrame(out, columns=["n_words", "known", "rare"])
 
-    return rate(text)
+    # Ids may repeat or be NULL, so rows are told apart by a number, which is stored to stay the same.
+    rated = store(docs.select(F.col(id_col).alias("id"), rate(F.col(text_col)).alias("rated")).select(
+        "id", "rated.*", F.monotonically_increasing_id().alias("row")), tag="rated")
+    count = F.coalesce(F.col("n").cast("double"), F.lit(0.5))
+    # The logarithm of a single occurrence is 0, so such words needn't travel back to their rows.
+    rare = rated.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left").filter(count != 1)
+    own = rare.groupBy("row").agg(F.sum(F.log(count)).alias("own"))
+    return rated.drop("rare").join(own, "row", "left").select(
+        F.col("id").alias(id_col), "n_words", (F.col("known") + F.coalesce("own", F.lit(0.0))).alias("log_likelihood"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How well each document's words fit what stands around them, by a model of all documents."""
     docs = read(spark, folder, "documents")
-    rated = docs.select("doc_id", pseudo_likelihood(F.col("text"), fit(docs), spark).alias("rated")).select("doc_id", "rated.*")
-    return rated.withColumn("per_word", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))
+    return pseudo_likelihood(docs, fit(docs)).withColumn("per_word", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))

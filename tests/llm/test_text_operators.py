@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -159,8 +160,24 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark, odd):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     model = likelihood.fit(docs)
     asked = spark.createDataFrame([(0, "the red fox ran over a blue hill ."), (1, "hill a the . over fox blue ran red"), (2, None), (3, "")], "id int, text string")
-    found = {r.id: r.s for r in asked.select("id", likelihood.pseudo_likelihood(F.col("text"), model, spark).alias("s")).collect()}
+    found = {r.id: r for r in likelihood.pseudo_likelihood(asked, model, "id").collect()}
     assert found[0].log_likelihood > found[1].log_likelihood
     assert (found[2].n_words, found[2].log_likelihood, found[3].log_likelihood) == (0, 0.0, 0.0)
     likelihood.fit(odd.limit(0))
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_likelihood_tells_rare_words_of_a_bucket_apart(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "VOCABULARY", 3)
+    same = {}
+    for word in (f"w{i}" for i in range(10_000)):
+        same.setdefault(zlib.crc32(word.encode()) % likelihood.BUCKETS, []).append(word)
+    often, once, never = same[7][:3]
+    docs = spark.createDataFrame([(i, f"a b c a b c {often}") for i in range(8)] + [(8, once)], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, often), (1, once), (2, never), (2, f"{often} a"), (None, f"{once} a")], "doc_id long, text string")
+    rows = likelihood.pseudo_likelihood(asked, likelihood.fit(docs)).collect()
+    single = {r.doc_id: r.log_likelihood for r in rows if r.n_words == 1}
+    assert single[0] - single[1] == pytest.approx(np.log(8))
+    assert single[1] - single[2] == pytest.approx(np.log(2))
+    pairs = {r.doc_id: r.log_likelihood for r in rows if r.n_words == 2}
+    assert pairs[2] - pairs[None] == pytest.approx(np.log(8))
