@@ -8,8 +8,8 @@ A document's score is the sum of the log-probabilities of all its words, each gi
   words, so each word has a probability of its own.
 * Words are grouped in classes of about equal mass. The network predicts the class, and the word's
   share of its class, counted over all documents, does the rest. So a position costs little.
-* Every partition trains a copy of the network on its own documents, and the copies are averaged,
-  weighted by their examples, in groups of bounded size. That repeats from the average.
+* Every partition trains a copy of the network on all positions of its own documents. The copies
+  are averaged, weighted by their examples, in groups of bounded size. That repeats from the average.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ from graphyard.session import store
 
 VOCABULARY, BUCKETS, CLASSES = 8192, 256, 64
 SIDE, EMBEDDED, HIDDEN = 2, 12, 32  # words on each side, numbers for each, hidden units
-STRIDE = 4  # training takes every fourth position of every document, shared among the rounds
 ROUNDS, BATCH, RATE = 1, 256, 0.08
 PART = 16_384  # numbers of a network that are averaged together
 _WORDS = re.compile(r"\w+|[^\w\s]+")
 _FLUSH = 300_000
+_MIXED = 500_000  # positions that a task holds and trains in random order
 
 
 def words_of(text: str | None) -> list[str]:
@@ -189,19 +189,28 @@ def fit(docs: DataFrame) -> Model:
             words, examples, member = known.value, 0, 0
             own = Network(len(words.of_class), start.value)
             squares = np.full_like(own.numbers, 1e-4)
-            for batch in batches:
-                member = int(batch["member"].iloc[0]) if len(batch) else member
-                around, targets = [np.empty((0, 2 * SIDE), dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-                for text in batch["text"]:
-                    ids = words.encode(words_of(text))
-                    at = slice(turn * STRIDE // ROUNDS, None, STRIDE)
-                    around.append(windows(ids)[at])
-                    targets.append(words.of_class[ids[at]])
+            around, targets, held = [], [], 0
+
+            def train() -> None:
                 x, y = np.concatenate(around), np.concatenate(targets)
                 order = np.random.default_rng(turn).permutation(len(y))
                 for i in range(0, len(y), BATCH):
                     own.train(x[order[i:i + BATCH]], y[order[i:i + BATCH]], squares)
-                examples += len(y)
+                around.clear()
+                targets.clear()
+
+            for batch in batches:
+                member = int(batch["member"].iloc[0]) if len(batch) else member
+                for text in batch["text"]:
+                    ids = words.encode(words_of(text))
+                    around.append(windows(ids))
+                    targets.append(words.of_class[ids])
+                    held, examples = held + len(ids), examples + len(ids)
+                    if held >= _MIXED:
+                        train()
+                        held = 0
+            if held:
+                train()
             if examples:
                 parts = [own.numbers[i:i + PART].tobytes() for i in range(0, len(own.numbers), PART)]
                 yield pd.DataFrame({"part": range(len(parts)), "member": member, "examples": examples, "numbers": parts})

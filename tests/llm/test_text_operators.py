@@ -181,3 +181,10 @@ def test_likelihood_tells_rare_words_of_a_bucket_apart(spark, monkeypatch):
     assert single[1] - single[2] == pytest.approx(np.log(2))
     pairs = {r.doc_id: r.log_likelihood for r in rows if r.n_words == 2}
     assert pairs[2] - pairs[None] == pytest.approx(np.log(8))
+
+
+def test_likelihood_learns_every_position(spark):
+    # Made-up lists that repeat every four words.
+    docs = spark.createDataFrame([(i, "key : value , " * 50) for i in range(200)], "doc_id long, text string").repartition(2)
+    rows = likelihood.pseudo_likelihood(docs, likelihood.fit(docs)).collect()
+    assert all(r.n_words == 200 and r.log_likelihood / r.n_words > np.log(0.9) for r in rows)
