@@ -91,8 +91,7 @@ class Lists:
         least_size = -(-p * size // 100)
         need = -(-p * (size + least_size) // (100 + p))
         at = np.searchsorted(self.names, grams)
-        at = at[at < len(self.names)]
-        at = at[np.isin(self.names[at], grams, assume_unique=True)]
+        at = at[self.names[np.minimum(at, len(self.names) - 1)] == grams]
         if len(at) < need:
             return
         lengths = self.ends[at] - self.starts[at]

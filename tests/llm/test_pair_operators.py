@@ -54,6 +54,28 @@ def test_similar_documents_equal_brute_force(spark, group_docs):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_sets_sharing_two_thirds_are_not_similar():
+    """A set that asks may hold n-grams that the searched sets lack; these count as not shared."""
+    rng = np.random.default_rng(6)
+    grams = np.unique(rng.integers(0, 2**63, 12_000).astype(np.uint64))
+    order = rng.permutation(len(grams))
+    common, own, other = (np.sort(grams[order[a:b]]) for a, b in ((0, 8000), (8000, 10_000), (10_000, 12_000)))
+    base, ask = np.union1d(common, own), np.union1d(common, other)
+    near = np.union1d(base[:-500], other[:500])
+    assert similar.join_group([base], [ask], np.arange(2), 80) == []
+    assert similar.join_group([base], [near], np.arange(2), 80) == [(1, 0)]
+
+
+@pytest.mark.parametrize("group_docs", [4096, 6])
+def test_versions_sharing_two_thirds_stay_apart(spark, group_docs):
+    """Versions of a text, each with a part of its own, also when their group is searched in parts."""
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{i}" for i in range(800)) + " " + " ".join(map(str, rng.integers(0, 10**9, 200))) for _ in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = similar.similar_documents(docs, words=3, percent=80, group_docs=group_docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(24)}
+
+
 def test_nearest_vectors_are_nearly_all_found(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
