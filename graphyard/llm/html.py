@@ -23,6 +23,8 @@ from graphyard.llm.text import read
 
 # Elements without text for readers.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "math", "audio", "video"}
+# Elements that can stand in a head; all others end it, as its end tag may be left out.
+IN_HEAD = {"head", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style", "script", "template"}
 # Elements that never have an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that stand within a line; all others begin a block.
@@ -64,8 +66,13 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.number, self.fresh = 0, True
 
+    def end_head(self) -> None:
+        self.open = self.open[:next((at for at, (_, tag, _) in enumerate(self.open) if tag == "head"), None)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.fresh |= tag not in INLINE
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][1] == "head":
+            self.end_head()
         if tag in CLOSES:
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][1] in CLOSES[tag]:
@@ -96,6 +103,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][1] == "head" and data.strip():
+            self.end_head()
         if any(tag in HIDDEN for _, tag, _ in self.open):
             return
         if self.fresh and data.strip():

@@ -144,6 +144,14 @@ def test_articles_are_told_from_boilerplate():
     assert [html.main_text(x) for x in (None, "", "<p", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize("between", ["</head><body>", "<body>", "", "<noscript><img src=a></noscript><body class=b>", "<noscript><body>"])
+def test_pages_may_leave_out_the_end_of_the_head(between):
+    page = f"<html><head><meta charset=utf-8><title>No</title><style>p {{}}</style>\n{between}<article><h1>Yes</h1><p>A paragraph of the article.</article></html>"
+    assert html.main_text(page) == "Yes\nA paragraph of the article."
+    words = "Plain words without any element around them. " * 6
+    assert html.main_text(f"<head><title>No</title> {words}") == words.strip()
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(4)
     for _ in range(40):
