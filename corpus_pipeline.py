@@ -56,7 +56,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens lie in the training sequences."""
+    """Each document's token ids and where they lie in the training sequences."""
     return packing.pack_documents(docs)
 
 

@@ -19,7 +19,8 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,30 +37,36 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents as runs of at most ``capacity`` tokens, each document closed by ``end_id``.
 
-    Columns: the id, ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the ids as
-    little-endian unsigned 32-bit integers). Of a document that is cut, the first piece may be
-    shorter and the others are full. A NULL or empty text is one piece with ``end_id`` alone.
+    Columns: the id, ``piece``, ``start``, ``length`` and ``ids``, the tokens. Of a document that is
+    cut, the first piece may be shorter and the others are full. A NULL or empty text is one piece
+    with ``end_id`` alone.
     """
     with open(tokenizer, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
     end = end_id.to_bytes(4, "little")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(spec.value).encode
         for batch in batches:
-            out = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                ids = encode(text) + end
-                total = len(ids) // 4
+            out, encoded = [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                encoded.append(encode(text) + end)
+                total = len(encoded[-1]) // 4
                 start, stop = 0, (total - 1) % capacity + 1
                 for piece in range((total - 1) // capacity + 1):
-                    out.append((doc, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    out.append((row, piece, start, stop - start))
                     start, stop = stop, stop + capacity
-            yield pd.DataFrame(out, columns=["id", "piece", "start", "length", "ids_crc32"]).astype({"id": batch["id"].dtype})
+            # The pieces lie one after the other, so their lengths alone cut the ids of the batch.
+            rows, piece, start, length = np.array(out, dtype=np.int64).reshape(-1, 4).T
+            ids = pa.array(np.frombuffer(b"".join(encoded), dtype="<u4").astype(np.int32))
+            cuts = pa.array(np.append(0, np.cumsum(length)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(rows)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.ListArray.from_arrays(cuts, ids)],
+                names=["id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).mapInPandas(
-        cut, f"id {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(
+        cut, f"id {kind}, piece int, start long, length long, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def plan_patterns(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[tuple[int, int]]]]:
@@ -168,5 +175,12 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document's tokens lie in training sequences of 1024 tokens."""
-    return pack_documents(read(spark, folder, "documents"))
+    """Where every document's tokens lie in training sequences of 1024 tokens, with the CRC-32 of
+    each piece's ids as little-endian unsigned 32-bit integers."""
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        tokens, cuts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+        return pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
+
+    packed = pack_documents(read(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from graphyard.llm import boosting, html, likelihood, packing, pieces, quality, token_counts, tokens, toxicity
 
 # Made up for the tests.
@@ -65,6 +66,22 @@ def test_packed_pieces_lie_side_by_side(odd):
     assert packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_packed_pieces_hold_the_tokens_of_their_text(spark, odd, scratch):
+    with open(tokens.tokenizer_path(), encoding="utf-8") as f:
+        ours = tokens.encoder(f.read())
+    want = {i: [*np.frombuffer(ours.encode(text or ""), "<u4").tolist(), packing.END_ID] for i, text in enumerate(ODD_TEXTS)}
+    _, stage = corpus_pipeline.STAGES[-1]
+    for packed in (packing.pack_documents(odd, capacity=64), stage(spark, odd, scratch)):
+        found: dict[int, list[int]] = {}
+        for r in sorted(packed.collect(), key=lambda r: (r.doc_id, r.piece)):
+            assert (r.start, r.length) == (len(found.get(r.doc_id, [])), len(r.ids))
+            found.setdefault(r.doc_id, []).extend(r.ids)
+        assert found == want
+    odd.write.parquet(f"{scratch}/documents.parquet")
+    for r in packing.packed_sequences(spark, scratch).collect():
+        assert r.ids_crc32 == zlib.crc32(np.array(want[r.doc_id][r.start:r.start + r.length], "<u4").tobytes())
+
+
 def test_best_segmentations_equal_brute_force():
     with open(tokens.tokenizer_path(pieces.PIECE_MODEL), "rb") as f:
         model = pieces.Pieces(f.read(), best=5)
