@@ -88,12 +88,12 @@ class ToxicityModel:
             return NO_PASSAGE
         return self.scale * score - self.log_k - math.log(max(length, 1))
 
-    def evidence(self, text: str | None) -> tuple[float, int, float]:
-        """The surprise of the best segment, the number of significant ones, the best score."""
+    def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
+        """The surprise of the best segment, and the significant ones."""
         length, found = self.passages(text)
         best = max((s for *_, s in found), default=0.0)
         least = -math.log(-math.log1p(-SIGNIFICANT))
-        return self.surprise(best, length), sum(self.surprise(s, length) >= least for *_, s in found), best
+        return self.surprise(best, length), [x for x in found if self.surprise(x[2], length) >= least]
 
     def probability(self, surprise: np.ndarray, passages: np.ndarray) -> np.ndarray:
         a, b, c = self.weights
@@ -185,15 +185,16 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> list[float]:
 
 
 def toxicity(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
-    """A struct for each text: ``score`` (probability of the toxic label) and ``passages`` (number
-    of significant toxic passages). A NULL or empty text has no passage and the score that
-    goes with it."""
+    """A struct for each text: ``score`` (probability of the toxic label) and ``passages``, the
+    significant toxic passages in order. Each has the numbers of its ``first`` and ``last`` word, from
+    0, and its ``score``. A NULL or empty text has no passage and the score that goes with it."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("score double, passages long")
+    @F.pandas_udf("score double, passages array<struct<first: int, last: int, score: double>>")
     def rate(texts: pd.Series) -> pd.DataFrame:
-        found = np.array([shared.value.evidence(t) for t in texts], dtype=float).reshape(-1, 3)
-        return pd.DataFrame({"score": shared.value.probability(found[:, 0], found[:, 1]), "passages": found[:, 1].astype("int64")})
+        surprise, found = zip(*map(shared.value.evidence, texts)) if len(texts) else ((), ())
+        score = shared.value.probability(np.array(surprise, dtype=float), np.array([len(f) for f in found], dtype=float))
+        return pd.DataFrame({"score": score, "passages": [[{"first": a, "last": b, "score": s} for a, b, s in f] for f in found]})
 
     return rate(text)
 
@@ -203,4 +204,5 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 0
     model = fit(docs, read(spark, folder, "labels"), ~held_out)
     rated = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model, spark).alias("rated"))
-    return rated.select("doc_id", "held_out", "rated.score", (F.col("rated.score") >= 0.5).cast("int").alias("predicted"), "rated.passages")
+    return rated.select("doc_id", "held_out", "rated.score", (F.col("rated.score") >= 0.5).cast("int").alias("predicted"),
+                        F.size("rated.passages").cast("long").alias("passages"))

@@ -128,6 +128,17 @@ def test_maximal_segments_equal_brute_force():
         assert np.allclose([x[2] for x in found], [x[2] for x in want])
 
 
+def test_toxic_passages_are_located(spark):
+    # Made-up words and scores.
+    model = toxicity.ToxicityModel({"bad": 6.0, "worse": 8.0, "fine": -9.0}, weights=(-3.0, 1.0, 1.0))
+    texts = ["Some words, then bad and worse. All fine here, but worse!", "all fine", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r.id: r.rated for r in docs.select("id", toxicity.toxicity(F.col("text"), model, spark).alias("rated")).collect()}
+    assert [(p.first, p.last) for p in found[0].passages] == [(3, 5), (10, 10)]
+    assert [p.score for p in found[0].passages] == pytest.approx([14 - toxicity.WORD_COST, 8])
+    assert found[1].passages == found[2].passages == []
+
+
 def test_classifiers_find_held_out_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
