@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphyard.session import store_measured
+from graphyard.session import store, store_measured
 
 
-def _least(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a").agg(F.min("b").alias("least"))
+def _hung(pairs: DataFrame, least: DataFrame) -> DataFrame:
+    """For each pair, its ``b`` under the ``least`` neighbour of its ``a``."""
+    return pairs.join(least, "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: hang each vertex's larger neighbours under its
     smallest neighbour, then hang the smaller ones there too. Every component becomes a star
     around its smallest id, in a number of rounds that grows with the logarithm of its size.
-    Minima are combined before the shuffle, so a hub costs each task one row, and joins on a hub
-    are ones that adaptive execution can split.
+    Minima are combined before the shuffle, so a hub costs each task one row. They are stored before
+    they are joined: adaptive execution can split a hub's rows in a join of tables, but not under an aggregate.
     """
     pairs = edges.filter("src IS NOT NULL AND dst IS NOT NULL")
     kind = pairs.schema["src"].dataType
@@ -30,11 +31,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     stars, seen = store_measured(ends.filter("a != b"), mark, tag="component_edges")
     while seen[0]:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large, _ = store_measured(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(),
-                                  mark, tag="component_edges")
-        small = large.join(_least(large), "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = small.unionByName(_least(large).withColumnRenamed("least", "b")).distinct()
+        least = store(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), tag="least_neighbours")
+        large = store(_hung(both.filter("b > a"), least).distinct(), tag="component_edges")
+        least = store(large.groupBy("a").agg(F.min("b").alias("least")), tag="least_neighbours")
+        small = _hung(large, least).unionByName(least.withColumnRenamed("least", "b")).distinct()
         before = seen
         stars, seen = store_measured(small, mark, tag="component_edges")
         if seen == before:

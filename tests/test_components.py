@@ -1,9 +1,11 @@
 """Components, and edges to unknown vertices, on small graphs worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from graphyard.operators import paths, propagation, ranking
+from graphyard.operators import components, paths, propagation, ranking
 from graphyard.operators.components import component_labels
+from graphyard.session import store
 from tests.helpers import as_map, graph
 
 
@@ -14,6 +16,24 @@ def test_components_get_their_smallest_id(spark):
     assert component_labels(spark.createDataFrame([], "src string, dst string")).count() == 0
 
 
+def test_a_hub_is_split_over_tasks(spark):
+    split = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key) for key in split}
+    for key, value in split.items():
+        spark.conf.set(key, value)
+    try:
+        star = store(spark.range(1, 60_000).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b")).repartition(8))
+        hung = components._hung(star, store(star.groupBy("a").agg(F.min("a").alias("least"))))
+        hung.collect()
+        assert "skew=true" in hung._jdf.queryExecution().executedPlan().toString()
+        labels = components.component_labels(star.toDF("src", "dst"))
+        assert labels.filter("component != 0").isEmpty() and labels.count() == 60_000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_edges_to_unknown_vertices_lead_nowhere(spark):
     g = graph(spark, [(1, 5), (2, 1), (3, 1)], [(1, 9, 1), (9, 2, 1), (1, 3, 1)], "id long, value int", "src long, dst long, weight long")
     assert as_map(propagation.propagate_max(g), value="value") == {1: 5, 2: 1, 3: 5}
