@@ -27,6 +27,39 @@ def shuffle_partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def crowded_ends(edges: DataFrame, end: str) -> DataFrame | None:
+    """The ids that stand at ``end`` of more than one partition's share of ``edges``, a stored table: at most as many
+    as there are partitions. None if there are none."""
+    most = max(edges.count() // shuffle_partitions(edges.sparkSession), 1)
+    crowded, (n,) = store_measured(edges.groupBy(end).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(end),
+                                   [F.count(F.lit(1))], tag="crowded_ends")
+    return crowded if n else None
+
+
+def join_end(edges: DataFrame, end: str, table: DataFrame, how: str = "inner", crowded: DataFrame | None = None,
+             search: bool = True) -> DataFrame:
+    """``edges`` with the columns of ``table`` (unique ``id``) for the vertex at ``end``; ``how`` is inner or left.
+
+    Joined plainly, all edges of a hub would lie in one task. So the rows of ``crowded`` ids, by default found with
+    :func:`crowded_ends`, are broadcast to where their edges are. Without ``search``, None means that there are none.
+    """
+    values = table.withColumnRenamed("id", end)
+    crowded = crowded_ends(edges, end) if crowded is None and search else crowded
+    columns = edges.columns + [c for c in values.columns if c != end]
+    if crowded is None:
+        return edges.join(values, end, how).select(*columns)
+    few = edges.join(F.broadcast(crowded), end, "left_anti").join(values, end, how)
+    many = edges.join(F.broadcast(crowded), end, "left_semi").join(F.broadcast(values.join(F.broadcast(crowded), end, "left_semi")), end, how)
+    return few.select(*columns).unionByName(many.select(*columns))
+
+
+def between_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The rows of ``edges``, a stored table, whose two ends are ``vertices``. Hubs are spread over all tasks."""
+    ids = vertices.select("id")
+    from_vertex = store(join_end(edges, "src", ids), tag="known_sources")
+    return store(join_end(from_vertex, "dst", ids), tag="known_edges")
+
+
 class EdgeIndex:
     """Edges bucketed by their source key, with heavy sources spread out.
 

@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphyard.graph import Graph
-from graphyard.operators.edges import EdgeIndex
+from graphyard.operators.edges import EdgeIndex, crowded_ends, join_end
 from graphyard.operators.fixpoint import NegativeCycleError, propagate
-from graphyard.session import store
+from graphyard.session import store, store_measured
 
 NEGATIVE_CYCLE = "a cycle of negative total weight is reachable from the source"
 
@@ -220,6 +220,46 @@ def shortest_paths(g: Graph, source, weight: str = "weight", max_iter: int | Non
                     F.coalesce(F.col("label.path"), F.array().cast(f"array<{id_type}>")).alias("path")))
 
 
+def route_offers(g: Graph, source, weight: str = "weight") -> DataFrame:
+    """``round, src, dst, cost, path``: every edge that offers its destination a cheaper route while cheapest routes
+    spread from ``source``, round by round, with the route it offers.
+
+    Round ``k`` starts from each vertex's cheapest route of fewer than ``k`` edges; ties go to the fewest edges, then the
+    smallest id sequence. An edge makes an offer if its route is cheaper than the destination's, or
+    the destination has none. Parallel edges offer each for themselves. Only a vertex whose route became cheaper in the round
+    before can have a new offer to make. Edges with a NULL weight are skipped. Raises
+    :class:`NegativeCycleError` when a cycle of negative weight is reachable.
+    """
+    g = g.linked()
+    g = g.with_edges(g.edges.where(F.col(weight).isNotNull()).select("src", "dst", F.col(weight).cast("bigint").alias(weight)))
+    index = EdgeIndex(g.edges)
+    hubs = crowded_ends(index.edges(), "dst")
+    zero = F.lit(0).cast("bigint").alias("cost")
+    senders = store(source_rows(g.vertices, source).select("id", zero, F.array("id").alias("path")), tag="routes")
+    costs, log = senders.select("id", "cost"), []
+    while True:
+        offers = index.join_sources(senders).select("src", "dst", (F.col("cost") + F.col(weight)).alias("cost"), "path")
+        known = join_end(offers, "dst", costs.withColumnRenamed("cost", "known"), "left", hubs, search=False)
+        # A cheaper route through its own end has gone round a cycle of negative weight.
+        cheaper, (found, loops) = store_measured(
+            known.where(F.col("known").isNull() | (F.col("cost") < F.col("known"))),
+            [F.count(F.lit(1)), F.count(F.when(F.array_contains("path", F.col("dst")), 1))], tag="offers")
+        if loops:
+            raise NegativeCycleError(NEGATIVE_CYCLE)
+        if not found:
+            break
+        cheaper = cheaper.select(F.lit(len(log) + 1).alias("round"), "src", "dst", "cost", F.array_append("path", F.col("dst")).alias("path"))
+        log.append(cheaper)
+        best = cheaper.groupBy(F.col("dst").alias("id")).agg(F.min(F.struct("cost", "path")).alias("best"))
+        senders = store(best.select("id", "best.cost", "best.path"), tag="routes")
+        costs = store(costs.join(senders.select("id", F.col("cost").alias("new")), "id", "full_outer")
+                      .select("id", F.coalesce("new", "cost").alias("cost")), tag="costs")
+    offered = log[0] if log else cheaper.select(F.lit(0).alias("round"), "src", "dst", "cost", "path")
+    for more in log[1:]:
+        offered = offered.unionByName(more)
+    return offered
+
+
 def multi_source_costs(g: Graph, sources: DataFrame, weight: str = "weight") -> DataFrame:
     """``source, id, cost`` for every source and every vertex it reaches (cost 0 for itself).
 

@@ -141,6 +141,12 @@ def capped_shortest_costs(spark: SparkSession, folder: str) -> DataFrame:
     return paths.costs_by_length(g, smallest(g.vertices))
 
 
+def route_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cheaper route offered to a place, round by round, while cheapest routes spread from the source."""
+    places, routes = _tables(spark, folder)
+    return paths.route_offers(Graph(places, routes), smallest(places))
+
+
 def route_path_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """How many routes each place's cheapest route from the source takes."""
     found = shortest_paths(spark, folder)
@@ -386,5 +392,20 @@ s(k, id, cost) AS (
   GROUP BY k, id),
 best AS (SELECT id, k, cost, min(cost) OVER (PARTITION BY id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM s)
 SELECT id, k AS routes, cost FROM best WHERE before IS NULL OR cost < before"""
+# ``r`` has the best route of exactly k edges, ``falls`` those cheaper than all with fewer edges.
+ROUTE_OFFERS_SQL = "WITH RECURSIVE" + _PLACE_GRAPH + """,
+r(k, id, best) AS (
+  SELECT 0, id, {'cost': 0::BIGINT, 'path': [id]} FROM origin
+  UNION ALL
+  SELECT k, id, min(offer) FROM (
+    SELECT k + 1 AS k, e.dst AS id, {'cost': r.best.cost + e.weight, 'path': list_append(r.best.path, e.dst)} AS offer
+    FROM r JOIN ce e ON e.src = r.id WHERE k < 40)
+  GROUP BY k, id),
+costs AS (
+  SELECT *, min(best.cost) OVER (PARTITION BY id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM r),
+falls AS (SELECT k, id, best FROM costs WHERE before IS NULL OR best.cost < before)
+SELECT f.k + 1 AS round, e.src, e.dst, f.best.cost + e.weight AS cost, list_append(f.best.path, e.dst) AS path
+FROM falls f JOIN ce e ON e.src = f.id
+WHERE NOT EXISTS (SELECT 1 FROM falls o WHERE o.id = e.dst AND o.k <= f.k AND o.best.cost <= f.best.cost + e.weight)"""
 ROUTE_LENGTHS_SQL = ("WITH RECURSIVE" + _PLACE_GRAPH + "," + _ROUTES
                      + "\nSELECT id, CASE WHEN len(path) > 0 THEN (len(path) - 1)::INT END AS hops FROM routes_found")

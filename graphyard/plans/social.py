@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from graphyard.functions.text import relationship_kind
 from graphyard.graph import Graph, property_graph, tagged_union
-from graphyard.operators import messages, ranking, structure
+from graphyard.operators import messages, neighbourhoods, ranking, structure
 from graphyard.operators.paths import hop_counts
 from graphyard.operators.topk import top_k
 from graphyard.plans.common import most_linked, write_table
@@ -91,6 +91,26 @@ def top_followed_people(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(structure.distinct_in_neighbours(follows), "followers", 10)
 
 
+def _follows(spark: SparkSession, folder: str) -> Graph:
+    g = _graph(spark, folder, link=False)
+    return g.with_edges(g.edges.where(relationship_kind(F.col("relationship")) == "follow"))
+
+
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten people for each person to follow: those followed by most of the people they follow."""
+    return neighbourhoods.suggestions(_follows(spark, folder), 10)
+
+
+def social_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many triangles of mutually acquainted people each person belongs to."""
+    return neighbourhoods.triangle_counts(_graph(spark, folder, link=False))
+
+
+def social_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """People in communities: ten rounds in which each joins the group most common among their acquaintances."""
+    return neighbourhoods.communities(_graph(spark, folder, link=False), 10)
+
+
 def people_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Person ids listed with more than one distinct (name, age)."""
     people, _ = _tables(spark, folder)
@@ -207,3 +227,25 @@ SELECT id, name, age FROM people
 UNION ALL
 SELECT id, NULL, NULL FROM (SELECT src AS id FROM relations UNION SELECT dst FROM relations)
 WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM people WHERE id IS NOT NULL)"""
+_ACQUAINTED = _SOCIAL_GRAPH + """,
+near AS (SELECT src AS a, dst AS b FROM se WHERE src <> dst UNION SELECT dst, src FROM se WHERE src <> dst)"""
+TRIANGLES_SQL = "WITH" + _ACQUAINTED + """,
+found AS (
+  SELECT x.a, count(*) // 2 AS n FROM near x JOIN near y ON y.a = x.a JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT sv.id, coalesce(n, 0)::BIGINT AS triangles FROM sv LEFT JOIN found ON a = id"""
+SUGGESTIONS_SQL = "WITH" + _SOCIAL_GRAPH + """,
+f AS (SELECT DISTINCT src, dst FROM se WHERE src <> dst AND """ + _KIND + """ = 'follow'),
+met AS (
+  SELECT x.src AS id, y.dst AS suggested, count(*)::BIGINT AS via FROM f x JOIN f y ON y.src = x.dst
+  WHERE x.src <> y.dst AND NOT EXISTS (SELECT 1 FROM f WHERE f.src = x.src AND f.dst = y.dst) GROUP BY ALL)
+SELECT id, suggested, via FROM met QUALIFY row_number() OVER (PARTITION BY id ORDER BY via DESC, suggested) <= 10"""
+COMMUNITIES_SQL = "WITH RECURSIVE" + _ACQUAINTED + """,
+votes AS (SELECT a, b FROM near UNION ALL SELECT id, id FROM sv),
+c(k, id, community) AS (
+  SELECT 0, id, id FROM sv
+  UNION ALL
+  SELECT k, id, community FROM (
+    SELECT k + 1 AS k, b AS id, community, row_number() OVER (PARTITION BY b ORDER BY count(*) DESC, community) AS pos
+    FROM c JOIN votes ON a = id WHERE k < 10 GROUP BY k, b, community)
+  WHERE pos = 1)
+SELECT id, community FROM c WHERE k = 10"""

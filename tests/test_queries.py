@@ -71,6 +71,10 @@ CASES = {
     "capped_shortest_costs": (places.capped_shortest_costs, places.CAPPED_COSTS_SQL),
     "route_path_lengths": (places.route_path_lengths, places.ROUTE_LENGTHS_SQL),
     "article_text_graph": (articles.article_text_graph, articles.ARTICLE_GRAPH_ROWS_SQL),
+    "route_offers": (places.route_offers, places.ROUTE_OFFERS_SQL),
+    "follow_suggestions": (social.follow_suggestions, social.SUGGESTIONS_SQL),
+    "social_triangle_counts": (social.social_triangle_counts, social.TRIANGLES_SQL),
+    "social_communities": (social.social_communities, social.COMMUNITIES_SQL),
     "graph_summary": (summary.graph_summary, summary.GRAPH_SUMMARY_SQL),
     "article_stream_ingest": (streams.article_stream_ingest, articles.ARTICLE_TABLE_SQL),
     "link_stream_ingest": (streams.link_stream_ingest, articles.LINK_TABLE_SQL),
@@ -81,7 +85,8 @@ CASES = {
 ODD_CASES = ["read_vertices", "article_ingest", "link_ingest", "link_rejects", "orphan_links",
              "fill_missing_vertices", "triplets", "update_vertices", "relax_edges",
              "ignored_routes", "social_triplets", "people_conflicts", "social_fill_missing",
-             "mutual_relations", "top_followed_people", "graph_summary", "social_degrees"]
+             "mutual_relations", "top_followed_people", "graph_summary", "social_degrees",
+             "route_offers", "follow_suggestions", "social_triangle_counts", "social_communities"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
