@@ -31,6 +31,7 @@ from graphyard.session import store
 CAPACITY = 1024
 END_ID = 2
 SALTS = 64
+TEXTS = 512  # texts encoded at once
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(spec.value).encode
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             out, encoded = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 encoded.append(encode(text) + end)
@@ -176,11 +177,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 1024 tokens, with the CRC-32 of
-    each piece's ids as little-endian unsigned 32-bit integers."""
+    each piece's ids as little-endian unsigned 32-bit integers. Only the checksums go through the packing."""
     @F.arrow_udf("long")
     def checksum(ids: pa.Array) -> pa.Array:
         tokens, cuts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
         return pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
 
-    packed = pack_documents(read(spark, folder, "documents"))
-    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = store(token_pieces(read(spark, folder, "documents"), tokenizer_path()), tag="token_pieces")
+    return pack(pieces.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32")), ["doc_id", "piece"])

@@ -2,7 +2,9 @@
 
 import itertools
 import os
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -54,6 +56,37 @@ def test_packing_plan_fills_sequences_and_uses_every_piece():
         assert packed == counts
 
 
+def fewest_bins(sizes, capacity):
+    """The least number of bins that hold ``sizes``, by trying every way to fill them."""
+    sizes, best = sorted(sizes, reverse=True), [len(sizes)]
+
+    def place(at, gaps):
+        if len(gaps) >= best[0]:
+            return
+        if at == len(sizes):
+            best[0] = len(gaps)
+            return
+        for gap in {g for g in gaps if g >= sizes[at]}:
+            rest = list(gaps)
+            rest.remove(gap)
+            place(at + 1, [*rest, gap - sizes[at]])
+        place(at + 1, [*gaps, capacity - sizes[at]])
+
+    place(0, [])
+    return best[0]
+
+
+def test_packing_needs_hardly_more_sequences_than_the_best_one():
+    rng, used, least = random.Random(8), 0, 0
+    for _ in range(60):
+        sizes = [rng.randrange(1, 21) for _ in range(9)]
+        bins = sum(times for times, _ in packing.plan_patterns(Counter(sizes), 20))
+        best = fewest_bins(sizes, 20)
+        assert best <= bins <= best + 1
+        used, least = used + bins, least + best
+    assert used <= 1.03 * least
+
+
 def test_packed_pieces_lie_side_by_side(odd):
     rows = packing.pack_documents(odd, capacity=64).collect()
     assert {r.doc_id for r in rows} == set(range(len(ODD_TEXTS)))
