@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphyard.graph import Graph
 from graphyard.session import store, store_measured
 
 
@@ -60,6 +61,15 @@ def between_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return store(join_end(from_vertex, "dst", ids), tag="known_edges")
 
 
+def linked_pairs(g: Graph, by: Sequence[str] = ()) -> DataFrame:
+    """``src, dst, n``, stored: how many edges lead from each vertex to each other, per value of the columns ``by``.
+
+    Edges are counted where they are before they meet the vertices, so parallel ones are joined once.
+    """
+    pairs = store(g.edges.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("n")), tag="pairs")
+    return pairs if g.is_linked else between_vertices(pairs, g.vertices)
+
+
 class EdgeIndex:
     """Edges bucketed by their source key, with heavy sources spread out.
 

@@ -1,5 +1,6 @@
 """Structural reports on a graph: degrees, missing and dangling vertices, odd edges, mutual
-pairs and a size summary. All are single-pass aggregations and joins."""
+pairs and a size summary. Edges are counted before they are joined with the vertices, so that a hub's
+edges don't meet in one task."""
 
 from __future__ import annotations
 
@@ -9,20 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphyard.graph import Graph
+from graphyard.operators.edges import linked_pairs
 
 
 def degrees(g: Graph) -> DataFrame:
     """``id, in_degree, out_degree`` for every vertex, counting parallel edges each time; a
     self-loop adds one to both. Edges to or from non-vertices are not counted."""
-    # An edge meets the vertices at its far end only: the last join drops unknown ids of the near end.
-    # So no edges lie together by the key they are counted by, and a hub's are counted where they are.
-    ids = g.vertices.select("id")
-    to_vertex = from_vertex = g.edges
-    if not g.is_linked:
-        to_vertex = g.edges.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-        from_vertex = g.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-    out_deg = to_vertex.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = from_vertex.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    pairs = linked_pairs(g)
+    out_deg = pairs.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("out_degree"))
+    in_deg = pairs.groupBy(F.col("dst").alias("id")).agg(F.sum("n").alias("in_degree"))
     return (g.vertices.select("id").join(in_deg, "id", "left").join(out_deg, "id", "left")
             .select("id", F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
                     F.coalesce("out_degree", F.lit(0)).alias("out_degree")))
@@ -59,9 +55,9 @@ def self_loops(g: Graph) -> DataFrame:
 
 
 def parallel_edges(g: Graph) -> DataFrame:
-    """``src, dst, lines``: pairs joined by two or more edges."""
-    return (g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines"))
-            .where(F.col("lines") > 1))
+    """``src, dst, lines``: pairs of vertices joined by two or more edges."""
+    repeated = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1)
+    return g.with_edges(repeated).linked().edges
 
 
 def dangling_edges(vertices: DataFrame, edge_counts: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def mutual_pairs(g: Graph) -> DataFrame:
 
 def distinct_in_neighbours(g: Graph) -> DataFrame:
     """``id, followers``: the number of distinct other vertices with an edge to each vertex."""
-    counts = (g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    counts = (linked_pairs(g).where(F.col("src") != F.col("dst"))
               .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers")))
     return g.vertices.select("id").join(counts, "id", "left").select("id", F.coalesce("followers", F.lit(0)).alias("followers"))
 
@@ -104,15 +100,14 @@ def summary(g: Graph, name: str) -> DataFrame:
     Each figure is a one-row aggregate; they are stacked as ``(metric, n)`` rows and folded
     into one row with conditional aggregates, so no cross join is needed.
     """
-    e = g.edges
+    pairs = linked_pairs(g)
+    of_pairs = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("edges"), F.count(F.lit(1)).alias("distinct_pairs"),
+                         F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n"))), F.lit(0)).alias("self_loops"))
+    senders = pairs.select(F.col("src").alias("id")).distinct()
     figures = [
         g.vertices.agg(F.lit("vertices").alias("metric"), F.count(F.lit(1)).alias("n")),
-        e.agg(F.lit("edges").alias("metric"), F.count(F.lit(1)).alias("n")),
-        e.agg(F.lit("self_loops").alias("metric"),
-              F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("n")),
-        e.select("src", "dst").distinct().agg(F.lit("distinct_pairs").alias("metric"),
-                                              F.count(F.lit(1)).alias("n")),
-        sinks(g).agg(F.lit("sinks").alias("metric"), F.count(F.lit(1)).alias("n")),
+        of_pairs.unpivot([], ["edges", "distinct_pairs", "self_loops"], "metric", "n"),
+        g.vertices.join(senders, "id", "left_anti").agg(F.lit("sinks").alias("metric"), F.count(F.lit(1)).alias("n")),
     ]
     stacked = figures[0]
     for f in figures[1:]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from graphyard.graph import Graph, tagged_union
 from graphyard.operators import ranking, structure
 from graphyard.operators.components import component_labels
+from graphyard.operators.edges import linked_pairs
 from graphyard.operators.paths import hop_counts
 from graphyard.operators.topk import top_k, top_k_sum
 from graphyard.plans.common import most_linked, write_table, write_text
@@ -166,8 +167,8 @@ def link_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_components(spark: SparkSession, folder: str) -> DataFrame:
     """Islands of articles joined by links in either direction, with their sizes."""
-    g = _kept_graph(spark, folder).linked()
-    labels = store(component_labels(g.edges), tag="components")
+    g = _kept_graph(spark, folder)
+    labels = store(component_labels(linked_pairs(g)), tag="components")
     islands = g.vertices.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     return islands.join(islands.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("id", "component", "size")
 
@@ -175,8 +176,8 @@ def article_components(spark: SparkSession, folder: str) -> DataFrame:
 def article_link_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One text line per article with the number of articles it links to, written to a folder."""
     out = output_dir(spark, "article_link_report", out_dir)
-    g = _kept_graph(spark, folder).linked()
-    targets = g.edges.select("src", "dst").distinct().groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    g = _kept_graph(spark, folder)
+    targets = linked_pairs(g).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     line = F.concat(F.coalesce("name", F.lit("null")), F.lit(" links to "), F.coalesce("n", F.lit(0)).cast("string"), F.lit(" articles"))
     lines = write_table(g.vertices.join(targets, "id", "left").select("id", line.alias("line")), f"{out}/table")
     write_text(lines, f"{out}/text")
@@ -204,7 +205,7 @@ def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def parallel_links(spark: SparkSession, folder: str) -> DataFrame:
     """Article pairs linked by more than one link line."""
-    return structure.parallel_edges(_graph(spark, folder))
+    return structure.parallel_edges(_kept_graph(spark, folder))
 
 
 def self_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,7 +242,7 @@ def unreachable_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming and outgoing route counts of every place."""
-    return structure.degrees(_place_graph(spark, folder))
+    return structure.degrees(Graph(*_tables(spark, folder)))
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the tables

@@ -86,9 +86,7 @@ def social_triplets(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_followed_people(spark: SparkSession, folder: str) -> DataFrame:
     """The ten people with the most distinct followers; ties by id."""
-    g = _graph(spark, folder)
-    follows = g.with_edges(g.edges.where(relationship_kind(F.col("relationship")) == "follow"))
-    return top_k(structure.distinct_in_neighbours(follows), "followers", 10)
+    return top_k(structure.distinct_in_neighbours(_follows(spark, folder)), "followers", 10)
 
 
 def _follows(spark: SparkSession, folder: str) -> Graph:

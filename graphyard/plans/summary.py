@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from graphyard.graph import Graph
 from graphyard.operators.structure import summary
-from graphyard.sources.graphs import load_article_graph, load_place_graph, load_social_graph
+from graphyard.sources.graphs import load_article_graph, social_graph, table
 
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per graph (articles, places, people): vertices, edges, distinct pairs,
     self-loops and vertices without out-edges."""
-    return (summary(load_article_graph(spark, folder), "articles")
-            .unionByName(summary(load_place_graph(spark, folder), "places"))
-            .unionByName(summary(load_social_graph(spark, folder), "people")))
+    people = table(spark, folder, "people"), table(spark, folder, "relations")
+    return (summary(load_article_graph(spark, folder, keep_vertices=True), "articles")
+            .unionByName(summary(Graph(table(spark, folder, "places"), table(spark, folder, "routes")), "places"))
+            .unionByName(summary(social_graph(*people, link=False), "people")))
 
 
 # Reference SQL (DuckDB dialect) for the summary, over all six graph tables.

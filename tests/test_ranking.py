@@ -141,3 +141,20 @@ def test_many_groups_are_ranked(spark):
     ranks = ranking.pagerank(Graph(spark.range(1, 4), edges), 0.5, 3, group="kind")
     found = {(r.id, round(r.pagerank, 9), r.n) for r in ranks.groupBy("id", "pagerank").agg(F.count("kind").alias("n")).collect()}
     assert found == {(1, round(6 / 7, 9), 1500), (2, round(9 / 7, 9), 1500), (3, round(6 / 7, 9), 1500)}
+
+
+def test_extrapolation_saves_half_the_rounds(spark):
+    """Two halves with few edges between them, so that ranks move slowly from one to the other."""
+    rng, n = np.random.default_rng(3), 80
+    src = np.repeat(np.arange(n), 4)
+    dst = np.where(rng.random(4 * n) < 0.98, (src // 40 * 40 + rng.integers(0, 40, 4 * n)), rng.integers(0, n, 4 * n))
+    plain, ranks, before = 0, np.ones(n), np.full(n, 2.0)
+    while np.abs(ranks / before - 1).max() > 1e-8:
+        before = ranks
+        for _ in range(2):
+            ranks, plain = 0.15 + 0.85 * np.bincount(dst, weights=ranks[src] / 4, minlength=n), plain + 1
+    g = graph(spark, [(i,) for i in range(n)], list(zip(src.tolist(), dst.tolist())), "id long", "src long, dst long")
+    rounds = []
+    got = as_map(ranking.pagerank_until_converged(g, 0.85, rounds=rounds), value="pagerank")
+    assert rounds[0] <= plain / 2
+    assert all(close(got[i], ranks[i] * n / ranks.sum(), rel=1e-6) for i in range(n))
