@@ -1,24 +1,29 @@
 """Maintaining the article, link and in-degree tables from line files arriving as a stream.
 
-Each stream parses arriving lines with the batch rules (:mod:`graphyard.sources.ingest`) and merges
-every micro-batch into tables with one row per key (:mod:`graphyard.streaming.tables`). The query's
-checkpoint records the source files it has consumed and the tables record the batches they hold,
-so a restarted stream neither loses nor repeats a line. The merge rules don't depend on the order
-of arrival: the smallest title of an article, the number of lines of a link.
+Arriving lines are parsed with the batch rules (:mod:`graphyard.sources.ingest`) and aggregated by key in the
+stream itself. So Spark's state store holds one row per key, and its checkpoint records together which files
+have been read and what came of them: a restarted stream neither loses nor repeats a line. After each
+micro-batch the whole table is written to a new folder, and readers get the last one that is complete. The
+aggregates don't depend on the order of arrival: the smallest title of an article, the number of lines of a link.
+
+State that outgrows the executors' memory needs the RocksDB state store, a setting of the session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from graphyard.sources.ingest import split_articles, split_links
-from graphyard.streaming.tables import KeyedTable
+from graphyard.sources.ingest import article_reject_rule, link_reject_reason
+from graphyard.sources.lines import parse_with_line
 
 LINE_SCHEMA = "line string"
+ARTICLES = "id string, rejected string, name string, lines long"
+LINKS = "src string, dst string, rejected string, reason string, lines long"
+VERSIONS = "batch long, folder string"
 
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -31,78 +36,73 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(f"{folder}/{pattern}")
 
 
-def _articles(spark: SparkSession, table_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{table_dir}/articles", "id string, name string", ["id"], {"name": F.min})
-
-
-def _links(spark: SparkSession, table_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{table_dir}/links", "src string, dst string, lines long", ["src", "dst"], {"lines": F.sum})
+def _start(table: DataFrame, table_dir: str, available_now: bool) -> StreamingQuery:
+    """Write the aggregated stream ``table`` after every micro-batch."""
+    versions = f"{table_dir}/versions"
+    table.sparkSession.createDataFrame([], VERSIONS).write.mode("ignore").parquet(versions)
 
+    def write(rows: DataFrame, batch: int) -> None:
+        folder = f"{table_dir}/data/{batch}-{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        rows.sparkSession.createDataFrame([(batch, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(versions)
 
-def _in_degrees(spark: SparkSession, table_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{table_dir}/in_degrees", "id string, lines long", ["id"], {"lines": F.sum})
+    writer = table.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", f"{table_dir}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def _rejects(spark: SparkSession, table_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{table_dir}/rejects", "line string, reason string, lines long", ["line", "reason"], {"lines": F.sum})
-
-
-def _start(lines: DataFrame, table_dir: str, available_now: bool, merge: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", f"{table_dir}/_checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    last = spark.read.schema(VERSIONS).parquet(f"{table_dir}/versions").orderBy(F.desc("batch"), "folder").first()
+    return spark.read.schema(schema).parquet(last["folder"]) if last else spark.createDataFrame([], schema)
 
 
 def start_article_stream(spark: SparkSession, source: str, table_dir: str, pattern: str = "*.parquet",
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting article lines from ``source`` into the tables at ``table_dir``."""
-    articles, rejects = _articles(spark, table_dir), _rejects(spark, table_dir)
-
-    def merge(lines: DataFrame, batch: int) -> None:
-        accepted, rejected = split_articles(lines)
-        articles.update(accepted, batch)
-        rejects.update(rejected.select("line", F.lit(None).cast("string").alias("reason"), F.lit(1).alias("lines")), batch)
-
-    return _start(line_stream(spark, source, pattern, files_per_batch), table_dir, available_now, merge)
+    """Start ingesting article lines from ``source`` into the table at ``table_dir``."""
+    bad = article_reject_rule()
+    lines = parse_with_line(line_stream(spark, source, pattern, files_per_batch)).select(
+        F.when(~bad, F.col("first")).alias("id"), F.when(bad, F.col("line")).alias("rejected"), F.when(~bad, F.col("second")).alias("name"))
+    table = lines.groupBy("id", "rejected").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("lines"))
+    return _start(table, table_dir, available_now)
 
 
 def start_link_stream(spark: SparkSession, source: str, table_dir: str, pattern: str = "*.parquet",
                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting link lines from ``source`` into the tables at ``table_dir``."""
-    links, in_degrees, rejects = _links(spark, table_dir), _in_degrees(spark, table_dir), _rejects(spark, table_dir)
-
-    def merge(lines: DataFrame, batch: int) -> None:
-        accepted, rejected = split_links(lines)
-        links.update(accepted.withColumn("lines", F.lit(1)), batch)
-        in_degrees.update(accepted.select(F.col("dst").alias("id"), F.lit(1).alias("lines")), batch)
-        rejects.update(rejected.withColumn("lines", F.lit(1)), batch)
-
-    return _start(line_stream(spark, source, pattern, files_per_batch), table_dir, available_now, merge)
+    """Start ingesting link lines from ``source`` into the table at ``table_dir``."""
+    parsed = parse_with_line(line_stream(spark, source, pattern, files_per_batch)).withColumn("reason", link_reject_reason())
+    good = F.col("reason").isNull()
+    lines = parsed.select(F.when(good, F.col("first")).alias("src"), F.when(good, F.col("second")).alias("dst"),
+                          F.when(~good, F.col("line")).alias("rejected"), "reason")
+    return _start(lines.groupBy("src", "dst", "rejected", "reason").agg(F.count(F.lit(1)).alias("lines")), table_dir, available_now)
 
 
 def article_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The article table so far: one row per id with its smallest title."""
-    return _articles(spark, table_dir).read()
+    return _latest(spark, table_dir, ARTICLES).where("id IS NOT NULL").select("id", "name")
 
 
 def link_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The link table so far: one row per (src, dst) with its number of lines."""
-    return _links(spark, table_dir).read()
+    return _latest(spark, table_dir, LINKS).where("reason IS NULL").select("src", "dst", "lines")
 
 
 def in_degree_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running count of accepted link lines per target id."""
-    return _in_degrees(spark, table_dir).read()
+    return link_table(spark, table_dir).groupBy(F.col("dst").alias("id")).agg(F.sum("lines").alias("lines"))
+
+
+def _each_line(rejects: DataFrame, *columns: str) -> DataFrame:
+    once = rejects.withColumnRenamed("rejected", "line").select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "lines")))
+    return once.select(*columns)
 
 
 def link_stream_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """The lines set aside so far with the reason, each as often as it came."""
-    return _rejects(spark, table_dir).read().select("line", "reason", F.explode(F.sequence(F.lit(1).cast("long"), "lines"))).drop("col")
+    return _each_line(_latest(spark, table_dir, LINKS).where("reason IS NOT NULL"), "line", "reason")
 
 
 def article_stream_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """The lines set aside so far, each as often as it came."""
-    return link_stream_rejects(spark, table_dir).select("line")
+    return _each_line(_latest(spark, table_dir, ARTICLES).where("id IS NULL"), "line")
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

@@ -5,12 +5,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from graphyard.plans import streams
 from graphyard.sources import ingest as batch
 from graphyard.streaming import ingest as stream
-from graphyard.streaming.tables import KeyedTable
 from tests.oracle import assert_same_rows
 
 # Link and article lines made up for the test, with the odd shapes real files have.
@@ -91,15 +89,19 @@ def test_jobs_read_tables_stored_as_folders(spark, scratch):
     assert streams.streaming_in_degrees(spark, scratch).count() == 4
 
 
-def test_batch_that_stopped_before_publishing_is_written_anew(spark, scratch, monkeypatch):
-    table = KeyedTable(spark, os.path.join(scratch, "t"), "id string, n long", ["id"], {"n": F.sum})
-    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 1)], "id string, n long")
-    table.update(rows, 0)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(KeyedTable, "_publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError):
-            table.update(rows, 1)
-    assert {tuple(r) for r in table.read().collect()} == {("a", 1), ("b", 2), (None, 1)}
-    table.update(rows, 1)
-    table.update(rows, 1)
-    assert {tuple(r) for r in table.read().collect()} == {("a", 2), ("b", 4), (None, 2)}
+def test_batch_that_stopped_while_writing_is_done_again(spark, scratch):
+    """The table's folder can't be written at first, as a file stands in its way."""
+    source, table = os.path.join(scratch, "in"), os.path.join(scratch, "links")
+    os.makedirs(source)
+    _write(source, 0, LINK_FILES[0])
+    stream.run_to_end(stream.start_link_stream(spark, source, table))
+    os.rename(os.path.join(table, "data"), os.path.join(table, "aside"))
+    open(os.path.join(table, "data"), "w").close()
+    _write(source, 1, LINK_FILES[1])
+    with pytest.raises(Exception):
+        stream.run_to_end(stream.start_link_stream(spark, source, table))
+    os.remove(os.path.join(table, "data"))
+    os.rename(os.path.join(table, "aside"), os.path.join(table, "data"))
+    assert_same_rows(stream.link_table(spark, table).collect(), batch.ingest_links(_lines(spark, LINK_FILES[:1]))[0].collect())
+    stream.run_to_end(stream.start_link_stream(spark, source, table, files_per_batch=1))
+    assert_same_rows(stream.link_table(spark, table).collect(), batch.ingest_links(_lines(spark, LINK_FILES[:2]))[0].collect())
