@@ -9,9 +9,12 @@ changes. Only changed vertices send, so late rounds touch few edges.
 A round is one join of the changed vertices with the edge index (both bucketed by vertex, so
 neither is shuffled), one aggregation by destination (with map-side partial aggregation, so a
 hub that receives a large share of all edges costs one row per task before the shuffle), and
-one join of the per-destination offers with the state. Every round's state is written as a
-bucketed table under the checkpoint folder, which cuts the lineage and keeps it partitioned;
+one join of the per-destination offers with the state. Every round's labels are written as a
+bucketed table under the checkpoint folder, which cuts the lineage and keeps them partitioned;
 the count of changed labels comes out of that write.
+
+A round that changes many labels writes the whole state. Once few change, the state stays as it is and a
+round writes only the labels replaced since, until these have become many again.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from graphyard.operators.edges import EdgeIndex
 from graphyard.session import store, store_measured
 
 
+FEW = 8  # only replaced labels are written while they are less than one in so many
+
+
 class NegativeCycleError(RuntimeError):
     """A cycle of negative total weight is reachable, so cheapest costs are undefined."""
 
@@ -33,6 +39,14 @@ class NoConvergenceError(RuntimeError):
     """The loop still changed labels after its round limit."""
 
 
+def current(base: DataFrame, recent: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """``keys`` and ``label`` of the state that ``base`` and the labels replaced since make up."""
+    if recent is None:
+        return base.select(*keys, "label")
+    return (base.select(*keys, F.col("label").alias("old")).hint("merge").join(recent.select(*keys, F.col("label").alias("new")), keys, "full_outer")
+            .select(*keys, F.coalesce("new", "old").alias("label")))
+
+
 def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
               order: str = "min", group: Sequence[str] = (), senders: DataFrame | None = None,
               max_rounds: int | None = None, alarm: Column | None = None,
@@ -61,9 +75,11 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
     merge = F.min if order == "min" else F.max
 
     on = [("id" if k == "src" else k) for k in index.keys]
-    state = store(state.select(*keys, "label"), on, index.partitions, tag="labels", repartition=True)
-    frontier = senders if senders is not None else state.where(F.col("label").isNotNull())
+    base = store(state.select(*keys, "label"), on, index.partitions, tag="labels", repartition=True)
+    frontier = senders if senders is not None else base.where(F.col("label").isNotNull())
     frontier = frontier.select(*keys, "label")
+    held = changing = base.count()  # rows of the base, and rows that the last round changed
+    recent, replaced = None, 0  # the labels that differ from the base, and how many these are
     rounds = 0
     while max_iter is None or rounds < max_iter:
         if max_rounds is not None and rounds >= max_rounds:
@@ -75,25 +91,33 @@ def propagate(index: EdgeIndex, state: DataFrame, extend: Callable[[], Column],
             .where(F.col("offer").isNotNull())
             .groupBy(*keys).agg(merge("offer").alias("offer"))
         )
-        merged = (state.select(*keys, F.col("label").alias("old")).hint("merge")
-                  .join(offers, keys, "full_outer"))
+        few = (replaced + changing) * FEW < held
+        if few:
+            touched = offers if recent is None else recent.select(*keys, F.col("label").alias("new")).hint("merge").join(offers, keys, "full_outer")
+            merged = touched.join(base.select(*keys, F.col("label").alias("old")).hint("merge"), keys, "left")
+            if recent is not None:
+                merged = merged.withColumn("old", F.coalesce("new", "old"))
+        else:
+            merged = current(base, recent, keys).withColumnRenamed("label", "old").hint("merge").join(offers, keys, "full_outer")
         improved = F.col("offer").isNotNull() & (F.col("old").isNull() | better(rank(F.col("offer")), rank(F.col("old"))))
-        new_state = merged.select(
-            *keys,
-            F.when(improved, F.col("offer")).otherwise(F.col("old")).alias("label"),
-            improved.alias("changed"),
-        )
-        aggs = [F.count(F.when(F.col("changed"), 1))]
+        if few:
+            merged = merged.where(improved if recent is None else improved | F.col("new").isNotNull())
+        labels = merged.select(*keys, F.when(improved, F.col("offer")).otherwise(F.col("old")).alias("label"), improved.alias("changed"))
+        aggs = [F.count(F.when(F.col("changed"), 1)), F.count(F.lit(1))]
         if alarm is not None:
             aggs.append(F.count(F.when(F.col("changed") & alarm, 1)))
-        state, values = store_measured(new_state, aggs, on, index.partitions, tag="labels")
-        if alarm is not None and values[1]:
+        labels, (changing, rows, *alarms) = store_measured(labels, aggs, on, index.partitions, tag="labels")
+        if any(alarms):
             raise NegativeCycleError("a cycle of negative total weight is reachable")
-        if not values[0]:
+        if few:
+            recent, replaced = labels, rows
+        else:
+            base, held, recent, replaced = labels, rows, None, 0
+        if not changing:
             break
-        frontier = state.where(F.col("changed")).select(*keys, "label")
+        frontier = labels.where(F.col("changed")).select(*keys, "label")
         if trace is not None:
             trace.append(frontier)
         if inspect is not None and rounds >= 8 and rounds & (rounds - 1) == 0:
-            inspect(state)
-    return state.select(*keys, "label")
+            inspect(current(base, recent, keys))
+    return current(base, recent, keys)

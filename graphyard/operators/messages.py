@@ -11,13 +11,14 @@ User rules are Spark Column expressions, never Python callbacks, so no row leave
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphyard.graph import Graph, check_vertex_ids
-from graphyard.session import settle
+from graphyard.operators.edges import EdgeIndex, crowded_ends, join_end
+from graphyard.session import store, store_measured
 
 
 def triplets(g: Graph, active: DataFrame | None = None) -> DataFrame:
@@ -50,24 +51,28 @@ def aggregate_messages(g: Graph, send: Column, merge: Callable[[Column], Column]
     """``id, msg``: each edge sends ``send`` (NULL sends nothing) to its destination, and the
     messages of each destination are reduced with ``merge``. Aggregation is partial per task,
     so a vertex receiving a large share of all messages does not overload one task."""
-    t = triplets(g, active)
-    return (t.select(F.col("dst.id").alias("id"), send.alias("msg"))
+    return _merged(triplets(g, active), send, merge)
+
+
+def _merged(sent: DataFrame, send: Column, merge: Callable[[Column], Column]) -> DataFrame:
+    return (sent.select(F.col("dst.id").alias("id"), send.alias("msg"))
             .where(F.col("msg").isNotNull())
             .groupBy("id").agg(merge(F.col("msg")).alias("msg")))
 
 
-def update_vertices(g: Graph, messages: DataFrame, update: Mapping[str, Column]) -> Graph:
+def update_vertices(g: Graph, messages: DataFrame, update: Mapping[str, Column], keep: Sequence[str] = ()) -> Graph:
     """Fold each vertex's message into its state; a vertex without a message keeps its state.
 
-    ``update`` maps state columns to expressions over the vertex columns and ``msg``.
+    ``update`` maps state columns to expressions over the vertex columns and ``msg``. The vertices also get the
+    columns ``keep`` of the messages, NULL where there is none.
     """
-    joined = g.vertices.join(messages.select("id", "msg"), "id", "left")
+    joined = g.vertices.join(messages.select("id", "msg", *keep), "id", "left")
     has_msg = F.col("msg").isNotNull()
     cols = [
         (F.when(has_msg, update[c]).otherwise(F.col(c)).alias(c) if c in update else F.col(c))
         for c in g.vertices.columns
     ]
-    return g.with_vertices(joined.select(*cols))
+    return g.with_vertices(joined.select(*cols, *keep))
 
 
 def pregel(g: Graph, initial: Mapping[str, Column], send: Column,
@@ -77,23 +82,27 @@ def pregel(g: Graph, initial: Mapping[str, Column], send: Column,
 
     ``initial`` sets the starting state columns. In the first round every edge may send; later
     only edges leaving a vertex that received a message in the round before. Messages are
-    computed from the previous round's state. Every round is checkpointed. Returns the final
+    computed from the previous round's state. Edges are stored bucketed by source like the vertices, so a round
+    moves only the messages' triplets, to their destinations. Every round's state is stored. Returns the final
     vertex table.
     """
     check_vertex_ids(g)
-    state = g.vertices.select(*[F.col(c) for c in g.vertices.columns if c not in initial],
-                              *[col.alias(name) for name, col in initial.items()])
-    cols = state.columns
-    state, _ = settle(state)
-    edges, _ = settle(g.edges)
-    active = None
+    names = [c for c in g.vertices.columns if c not in initial]
+    cols = [*names, *initial]
+    index = EdgeIndex(g.edges)
+    hubs = crowded_ends(index.edges(), "dst")
+    state = store(g.vertices.select(*names, *[col.alias(name) for name, col in initial.items()], F.lit(True).alias("_sends")),
+                  ["id"], index.partitions, tag="vertices", repartition=True)
     rounds = 0
     while max_iter is None or rounds < max_iter:
         rounds += 1
-        msgs = aggregate_messages(Graph(state, edges), send, merge, active)
-        msgs, (count,) = settle(msgs, F.count(F.lit(1)))
+        senders = index.join_sources(state.where("_sends").select("id", F.struct(*cols).alias("_src")))
+        both = join_end(senders, "dst", state.select("id", F.struct(*cols).alias("_dst")), crowded=hubs, search=False)
+        sent = both.select(F.col("_src").alias("src"), F.struct(*index.columns).alias("edge"), F.col("_dst").alias("dst"))
+        messages = _merged(sent, send, merge).withColumn("_sends", F.lit(True))
+        updated = update_vertices(Graph(state.drop("_sends"), g.edges), messages, update, ["_sends"]).vertices
+        state, (count,) = store_measured(updated.withColumn("_sends", F.coalesce("_sends", F.lit(False))),
+                                         [F.count(F.when(F.col("_sends"), 1))], ["id"], index.partitions, tag="vertices")
         if not count:
             break
-        state, _ = settle(update_vertices(Graph(state, edges), msgs, update).vertices.select(*cols))
-        active = msgs.select("id")
-    return state
+    return state.select(*cols)

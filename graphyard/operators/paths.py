@@ -8,6 +8,8 @@ All of them are :func:`graphyard.operators.fixpoint.propagate` with a different
   fewest edges wins, then the smallest id sequence. Extending a route by one edge preserves
   this order, so the per-vertex minimum of the offers is the overall best route.
 
+Vertex ids must be unique and not NULL; otherwise a ``ValueError`` is raised.
+
 Labels are kept only for reached vertices, so the state grows with what the search has found.
 Unreached vertices get NULL (or an empty path) when the result is joined back to the vertices.
 
@@ -25,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphyard.graph import Graph
+from graphyard.graph import Graph, check_vertex_ids
 from graphyard.operators.edges import EdgeIndex, crowded_ends, join_end
 from graphyard.operators.fixpoint import NegativeCycleError, propagate
 from graphyard.session import store, store_measured
@@ -110,6 +112,7 @@ def _vertex_count(g: Graph) -> int:
 
 def hop_counts(g: Graph, source, index: EdgeIndex | None = None) -> DataFrame:
     """``id, hops``: the fewest edges from ``source`` to each vertex (NULL if unreachable)."""
+    check_vertex_ids(g)
     g = g.linked()
     src = source_rows(g.vertices, source)
     idx = index or EdgeIndex(g.edges.select("src", "dst"))
@@ -149,6 +152,7 @@ def reached_costs(g: Graph, sources: DataFrame, weight: str = "weight",
     of negative weight. ``max_iter`` limits the edges of a route; ``trace`` receives the labels
     that each round has changed.
     """
+    check_vertex_ids(g)
     g = g.linked()
     idx = index or EdgeIndex(g.edges.select("src", "dst", weight))
     n = max(_vertex_count(g), 1)
@@ -202,6 +206,7 @@ def shortest_paths(g: Graph, source, weight: str = "weight", max_iter: int | Non
     """``id, cost, path``: a cheapest route from ``source`` including both ends; among equally
     cheap routes the one with fewest edges, then the smallest id sequence. Unreached vertices
     have cost NULL and an empty path. ``max_iter`` limits the number of edges of a route."""
+    check_vertex_ids(g)
     g = g.linked()
     g = g.with_edges(g.edges.where(F.col(weight).isNotNull())
                      .withColumn(weight, F.col(weight).cast("bigint")))
@@ -230,6 +235,7 @@ def route_offers(g: Graph, source, weight: str = "weight") -> DataFrame:
     before can have a new offer to make. Edges with a NULL weight are skipped. Raises
     :class:`NegativeCycleError` when a cycle of negative weight is reachable.
     """
+    check_vertex_ids(g)
     g = g.linked()
     g = g.with_edges(g.edges.where(F.col(weight).isNotNull()).select("src", "dst", F.col(weight).cast("bigint").alias(weight)))
     index = EdgeIndex(g.edges)

@@ -2,9 +2,8 @@
 
 Iterative graph algorithms build a new state table every round. Left alone, each round's plan
 would contain every earlier round, so planning time, size estimates and recovery work would
-grow without bound. Every round is therefore written to reliable storage with ``checkpoint``
-in the shared folder the session names in ``spark.checkpoint.dir``; a lost executor then
-costs at most one round of recomputation.
+grow without bound. Every round is therefore written as a table to the shared folder the session
+names in ``spark.checkpoint.dir``; a lost executor then costs at most one round of recomputation.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import uuid
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
@@ -42,26 +40,6 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{checkpoint_root(spark)}/outputs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def settle(df: DataFrame, *aggregates) -> tuple[DataFrame, list]:
-    """Compute ``df`` once, store it reliably and return it with the values of ``aggregates``.
-
-    The rows are cached while the aggregates are computed, so the checkpoint reads the cache
-    instead of recomputing the round, and the size estimate of the result comes from the
-    actual cached data rather than from the (ever growing) plan that produced it.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    values = list(cached.agg(*aggregates).first()) if aggregates else []
-    if not aggregates:
-        cached.count()
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return stored, values
-
-
-_catalog_tables: list[str] = []
-
-
 def store(df: DataFrame, keys: list[str] | tuple[str, ...] = (), partitions: int | None = None,
           tag: str = "table", repartition: bool = False) -> DataFrame:
     """Write ``df`` as a parquet table under the checkpoint folder and return it read back.
@@ -81,7 +59,6 @@ def store(df: DataFrame, keys: list[str] | tuple[str, ...] = (), partitions: int
             df = df.repartition(parts, *keys)
         df.write.format("parquet").option("path", path).bucketBy(parts, *keys).saveAsTable(name)
         table = spark.table(name)
-        _catalog_tables.append(name)
     else:
         df.write.format("parquet").save(path)
         table = spark.read.parquet(path)
@@ -108,9 +85,3 @@ def store_measured(df: DataFrame, metrics: Sequence[Column], keys: Sequence[str]
     table = store(observed, keys, partitions, tag=tag)
     values = seen.get
     return table, [values[f"m{i}"] for i in range(len(named))]
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Store a table that several later rounds read, such as an edge index, reliably."""
-    stored, _ = settle(df)
-    return stored

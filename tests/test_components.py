@@ -46,4 +46,10 @@ def test_repeated_vertex_ids_are_refused_and_empty_graphs_ranked(spark):
     twice = graph(spark, [(1,), (1,)], [(1, 1)], "id long", "src long, dst long")
     with pytest.raises(ValueError):
         ranking.pagerank(twice)
+    weighted = twice.with_edges(twice.edges.selectExpr("src", "dst", "1L AS weight"))
+    for search in (paths.hop_counts, paths.shortest_costs, paths.shortest_paths, paths.route_offers, paths.costs_by_length):
+        with pytest.raises(ValueError):
+            search(weighted, 1)
+    with pytest.raises(ValueError):
+        paths.multi_source_costs(weighted, twice.vertices.distinct())
     assert ranking.pagerank(graph(spark, [], [], "id long", "src long, dst long")).count() == 0

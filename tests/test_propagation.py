@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from graphyard.graph import Graph
-from graphyard.operators import messages, propagation
+from graphyard.operators import fixpoint, messages, propagation
+from graphyard.session import store_measured
 from tests.helpers import as_map, graph
 
 VALUED = "id long, value int"
@@ -73,3 +74,20 @@ def test_triplets_drop_edges_with_missing_endpoints(spark):
     t = messages.triplets(g).select("src.id", "dst.id").collect()
     assert [tuple(r) for r in t] == [(1, 2)]
     assert isinstance(g, Graph)
+
+
+def test_late_rounds_write_only_what_changed(spark, monkeypatch):
+    """A chain of 12 beside 300 vertices that keep their labels."""
+    written = []
+
+    def recorded(df, metrics, *args, **kwargs):
+        table, values = store_measured(df, metrics, *args, **kwargs)
+        written.append(values)
+        return table, values
+
+    chain = [(i, i + 1) for i in range(12)]
+    g = graph(spark, [(i, 100 - i) for i in range(13)] + [(i, 500) for i in range(20, 320)], chain, "id long, value int", "src long, dst long")
+    monkeypatch.setattr(fixpoint, "store_measured", recorded)
+    found = as_map(propagation.propagate_max(g), value="value")
+    assert found == {i: 100 for i in range(13)} | {i: 500 for i in range(20, 320)}
+    assert [rows for _, rows in written][0] == 313 and max(rows for _, rows in written[1:]) <= 13
