@@ -10,7 +10,7 @@ of neighbours torn apart.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -40,21 +40,42 @@ BESIDE = {"nav", "aside", "footer", "form", "menu", "dialog", "button", "select"
 # The same, by words in class and id.
 BESIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner", "nav", "navbar",
                 "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "aside", "widget", "footer", "masthead", "header", "topbar", "toolbar", "cookie",
-                "cookies", "consent", "gdpr", "notice", "notification", "alert", "popup", "modal", "overlay", "newsletter", "subscribe", "subscription", "signup",
-                "login", "comment", "comments", "disqus", "respond", "replies", "related", "recommended", "recommendations", "share", "sharing", "social",
-                "copyright", "legal", "disclaimer", "pagination", "pager", "skip", "search"}
+                "cookies", "consent", "gdpr", "notification", "popup", "modal", "overlay", "newsletter", "subscribe", "signup",
+                "login", "comment", "comments", "disqus", "respond", "replies", "recommended", "recommendations", "share", "sharing",
+                "copyright", "disclaimer", "pagination", "pager", "skip"}
+# Words that name such a part alone or with a word for its form, as in "social-links", but may also name a subject, as in "social-issues".
+SUBJECTS = {"social", "legal", "notice", "alert", "related", "search", "subscription", "promotion"}
+FORMS = {"area", "articles", "bar", "block", "box", "button", "buttons", "container", "field", "follow", "form", "icon", "icons", "info", "links", "list",
+         "media", "message", "news", "posts", "section", "site", "stories", "text", "top", "wrap", "wrapper"}
+# Parts that readers write. They may hold more text than the article, and articles of their own.
+REPLIES = {"comment", "comments", "disqus", "respond", "replies"}
 # Where articles stand.
 ARTICLE = {"article", "main"}
 ARTICLE_WORDS = {"article", "content", "entry", "post", "story", "main", "body", "text", "articlebody"}
+LEAST_TEXT = 200  # characters that an article has where nothing marks it as one
 _NAME = re.compile(r"[A-Za-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+@dataclass
+class Element:
+    """An open or closed element that isn't within a line. ``parent`` comes before it in the list of all."""
+
+    parent: int
+    kind: int  # 1 leans to content, -1 to boilerplate
+    replies: bool = False
+    text: int = 0  # characters in it
+    heading: bool = False  # whether it holds a main heading or the main element
+    article: bool = False  # whether it holds an article element
+
+
 @dataclass
 class Block:
-    """A run of text with the elements around it, each as (number, tag, leaning to content)."""
+    """A run of text in one element, at some depth; ``shared`` elements also hold the block before it."""
 
-    around: list[tuple[int, str, int]]
+    element: int
+    depth: int
+    shared: int
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -62,105 +83,159 @@ class Block:
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[int, str, int]] = []
+        self.elements = [Element(0, 0)]
+        self.open: list[tuple[str, int, bool]] = []  # tag, its or the surrounding element, whether it leans to content
+        self.opened: Counter[str] = Counter()
+        self.hidden = self.good = self.depth = self.common = 0
         self.blocks: list[Block] = []
-        self.number, self.fresh = 0, True
+        self.fresh = True
 
-    def end_head(self) -> None:
-        self.open = self.open[:next((at for at, (_, tag, _) in enumerate(self.open) if tag == "head"), None)]
+    def push(self, tag: str, kind: int, replies: bool) -> None:
+        at = self.open[-1][1] if self.open else 0
+        if tag not in INLINE:
+            self.elements.append(Element(at, kind, replies, heading=tag in ("h1", "main"), article=tag == "article"))
+            at = len(self.elements) - 1
+            self.depth += 1
+        self.open.append((tag, at, kind > 0))
+        self.opened[tag] += 1
+        self.hidden += tag in HIDDEN
+        self.good += kind > 0
+
+    def cut(self, to: int) -> None:
+        """End all elements from place ``to`` on."""
+        while len(self.open) > to:
+            tag, _, good = self.open.pop()
+            self.opened[tag] -= 1
+            self.hidden -= tag in HIDDEN
+            self.good -= good
+            self.depth -= tag not in INLINE
+        self.common = min(self.common, self.depth)
+
+    def end(self, tag: str) -> None:
+        if self.opened[tag]:
+            self.cut(next(at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.fresh |= tag not in INLINE
-        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][1] == "head":
-            self.end_head()
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.end("head")
         if tag in CLOSES:
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][1] in CLOSES[tag]:
-                    del self.open[at:]
+                if self.open[at][0] in CLOSES[tag]:
+                    self.cut(at)
                     break
-                if self.open[at][1] in SCOPES:
+                if self.open[at][0] in SCOPES:
                     break
+        if tag == "br":
+            self.handle_data(" ")
         if tag in VOID:
             return
-        self.number += 1
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-        words = set(_NAME.findall(_CAMEL.sub(" ", f"{named.get('class', '')} {named.get('id', '')}").lower())) if named else set()
-        inside = any(kind > 0 for *_, kind in self.open)
-        if tag in BESIDE or named.get("role", "").lower() in BESIDE or words & BESIDE_WORDS and tag not in ("html", "body", *ARTICLE) or tag == "header" and not inside:
+        tokens = [set(_NAME.findall(t.lower())) for t in _CAMEL.sub("-", f"{named.get('class', '')} {named.get('id', '')}").split()] if named else []
+        words = set().union(*tokens)
+        beside = words & BESIDE_WORDS or any(t & SUBJECTS and t <= SUBJECTS | FORMS for t in tokens)
+        if tag in BESIDE or named.get("role", "").lower() in BESIDE or beside and tag not in ("html", "body", *ARTICLE) or tag == "header" and not self.good:
             kind = -1
         else:
             kind = int(tag in ARTICLE or named.get("role") == "main" or bool(words & ARTICLE_WORDS))
-        self.open.append((self.number, tag, kind))
+        self.push(tag, kind, bool(words & REPLIES))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self.fresh |= tag not in INLINE
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][1] == tag:
-                del self.open[at:]
-                break
+        self.end(tag)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1] == "head" and data.strip():
-            self.end_head()
-        if any(tag in HIDDEN for _, tag, _ in self.open):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end("head")
+        if self.hidden:
             return
         if self.fresh and data.strip():
-            self.blocks.append(Block([x for x in self.open if x[1] not in INLINE]))
-            self.fresh = False
+            self.blocks.append(Block(self.open[-1][1] if self.open else 0, self.depth, self.common))
+            self.fresh, self.common = False, self.depth
         if self.blocks and not self.fresh:
             self.blocks[-1].text.append(data)
-            self.blocks[-1].linked += len(data) * any(tag == "a" for _, tag, _ in self.open)
+            self.blocks[-1].linked += len(data) * (self.opened["a"] > 0)
 
 
-def leaning(block: Block, text: str) -> float:
+def surroundings(elements: list[Element], blocks: list[Block]) -> tuple[list[float], list[bool]]:
+    """For each element, how far those around it lean to content (0 to 1), and whether one is boilerplate.
+
+    An element that wraps the article is no boilerplate, whatever its name, such as a form around the whole page: it
+    holds at least half of the page's text with a main heading or an article, or nearly all of it. Where nothing on the
+    page is marked as content, the innermost element with most of the text outside boilerplate counts for it, less.
+    """
+    for block in blocks:
+        elements[block.element].text += sum(map(len, block.text))
+    for e in reversed(elements[1:]):
+        above = elements[e.parent]
+        above.text, above.heading, above.article = above.text + e.text, above.heading or e.heading, above.article or e.article
+    whole = elements[0].text
+    content, beside = [0.0], [False]
+    for e in elements[1:]:
+        wraps = 2 * e.text >= whole and (e.heading or e.article and not e.replies) or 5 * e.text >= 4 * whole and not e.replies
+        content.append(1.0 if content[e.parent] or e.kind > 0 else 0.0)
+        beside.append(beside[e.parent] or e.kind < 0 and not wraps)
+    if not any(content[b.element] and not beside[b.element] for b in blocks):
+        rest = [0] * len(elements)
+        for b in blocks:
+            rest[b.element] += 0 if beside[b.element] else sum(map(len, b.text))
+        for at in range(len(elements) - 1, 0, -1):
+            rest[elements[at].parent] += rest[at]
+        inner = max((at for at in range(len(elements)) if 5 * rest[at] > 3 * rest[0] and rest[0] >= LEAST_TEXT), default=None)
+        for at in range(len(elements)) if inner is not None else ():
+            content[at] = 0.4 if at == inner or at and content[elements[at].parent] == 0.4 else content[at]
+    return content, beside
+
+
+def leaning(block: Block, text: str, content: float, beside: bool) -> float:
     """The log-odds that a block is content."""
-    kinds = [kind for *_, kind in block.around]
-    score = 5.0 * (1 in kinds) - 12.0 * (-1 in kinds)
+    score = 5.0 * content - 12.0 * beside
     score += min(len(text), 400) / 200 - 1.0 - 3.0 * block.linked / max(len(text), 1)
     return score + (0.5 if text.endswith((".", "!", "?", ":", '"')) else 0.0)
 
 
-def closeness(a: Block, b: Block) -> float:
-    """The share of the elements around two blocks that holds both, squared."""
-    both = len({n for n, *_ in a.around[:-1]} & {n for n, *_ in b.around[:-1]})
-    return (both / max(len(a.around), len(b.around), 1)) ** 2
-
-
 def minimum_cut(scores: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay on the source's side. Positive scores are capacities from the source,
-    negative ones to the sink, and ties are capacities both ways."""
+    negative ones to the sink, and ties are capacities both ways.
+
+    Flow is sent from one node after another to the nearest ones that can take it. What a node still reaches when
+    nothing more takes its flow is on the source's side for good, and isn't searched again."""
     left = list(scores)
     room: list[dict[int, float]] = [{} for _ in scores]
     for a, b, weight in ties:
         if weight > 0:
             room[a][b] = room[a].get(b, 0.0) + weight
             room[b][a] = room[b].get(a, 0.0) + weight
-    while True:
-        came: dict[int, int] = {i: i for i, s in enumerate(left) if s > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            node = queue.popleft()
-            for other, free in room[node].items():
-                if free > 1e-9 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    kept = [False] * len(scores)
+    for start in range(len(scores)):
+        while left[start] > 1e-9 and not kept[start]:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                node = queue.popleft()
+                for other, free in room[node].items():
+                    if free > 1e-9 and other not in came and not kept[other]:
+                        came[other] = node
+                        if left[other] < -1e-9:
+                            end = other
+                            break
+                        queue.append(other)
+            if end is None:
+                for node in came:
+                    kept[node] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            flow = min(left[start], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
+            left[start] -= flow
+            left[end] += flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    return kept
 
 
 def main_text(html: str | None) -> str:
@@ -169,12 +244,18 @@ def main_text(html: str | None) -> str:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    texts = [" ".join("".join(b.text).split()) for b in reader.blocks]
-    scores = [leaning(b, t) for b, t in zip(reader.blocks, texts)]
-    ties = [(i, i + 1, 1.5 * closeness(a, b)) for i, (a, b) in enumerate(zip(reader.blocks, reader.blocks[1:]))]
+    blocks, elements = reader.blocks, reader.elements
+    texts = [" ".join("".join(b.text).split()) for b in blocks]
+    content, beside = surroundings(elements, blocks)
+    scores = [leaning(b, t, content[b.element], beside[b.element]) for b, t in zip(blocks, texts)]
+    ties = []
+    for i, (a, b) in enumerate(zip(blocks, blocks[1:])):
+        # The share of the elements around two neighbours that holds both, squared; their own elements don't count.
+        both = min(b.shared, a.depth - 1, b.depth - 1)
+        ties.append((i, i + 1, 1.5 * (max(both, 0) / max(a.depth, b.depth, 1)) ** 2))
     last: dict[int, int] = {}
-    for i, block in enumerate(reader.blocks):
-        parent = block.around[-2][0] if len(block.around) > 1 else 0
+    for i, block in enumerate(blocks):
+        parent = elements[block.element].parent
         if parent in last and last[parent] != i - 1:
             ties.append((last[parent], i, 0.75))
         last[parent] = i

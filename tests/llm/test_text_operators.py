@@ -213,6 +213,37 @@ def test_pages_may_leave_out_the_end_of_the_head(between):
     assert html.main_text(f"<head><title>No</title> {words}") == words.strip()
 
 
+ARTICLE = "<h1>Yes</h1>" + "<p>Yes, a sentence of the article.</p>" * 8
+BESIDE = "<nav><a href=x>No</a></nav><aside>No links</aside><footer>No copyright</footer>"
+
+
+@pytest.mark.parametrize("page, sentences", [
+    (f"<body><form id=aspnetForm>{BESIDE}<div>{ARTICLE}</div></form></body>", 8),
+    (f"<body><div class='page no-sidebar'>{BESIDE}<div>{ARTICLE}</div></div></body>", 8),
+    (f"<body>{BESIDE}<article>{ARTICLE}<section class=social-issues><p>Yes, a sentence of the article.</p></section></article></body>", 9),
+    (f"<article>{ARTICLE}<div class=social-links><p>No sentence to share with all of your friends.</p></div></article>", 8),
+    (f"<article>{ARTICLE}</article><div id=comments>" + "<article><p>No, I am a reader and disagree.</p></article>" * 40 + "</div>", 8),
+])
+def test_article_is_found_whatever_wraps_it(page, sentences):
+    assert html.main_text(page) == "\n".join(["Yes"] + ["Yes, a sentence of the article."] * sentences)
+
+
+def test_line_breaks_are_white_space():
+    assert html.main_text("<article><p>line one<br>line<wbr>two<br/>three</p></article>") == "line one linetwo three"
+
+
+def test_deep_and_long_pages_are_read_whole():
+    assert html.main_text("<div>" * 50_000 + "<p>" + "Deep words. " * 30) == ("Deep words. " * 30).strip()
+    assert html.main_text("<article>" + "<p>Short.</p>" * 50_000 + "</article>").count("Short.") == 50_000
+
+
+def test_articles_of_odd_rows(spark):
+    rows = [(1, None, "old", 7), (None, "", "old", 7), (3, "<article><p>Ünï &amp; 😀.</p></article>", None, None)]
+    found = html.extract(spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int"))
+    assert sorted(((r.page_id, r.text, r.n_chars) for r in found.collect()), key=str) == [(1, "", 0), (3, "Ünï & 😀.", 8), (None, "", 0)]
+    assert html.extract(spark.createDataFrame([], "html string")).count() == 0
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(4)
     for _ in range(40):
