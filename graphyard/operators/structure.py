@@ -13,10 +13,11 @@ from graphyard.graph import Graph
 from graphyard.operators.edges import linked_pairs
 
 
-def degrees(g: Graph) -> DataFrame:
+def degrees(g: Graph, pairs: DataFrame | None = None) -> DataFrame:
     """``id, in_degree, out_degree`` for every vertex, counting parallel edges each time; a
-    self-loop adds one to both. Edges to or from non-vertices are not counted."""
-    pairs = linked_pairs(g)
+    self-loop adds one to both. Edges to or from non-vertices are not counted. ``pairs`` saves counting the
+    edges again, see :func:`graphyard.operators.edges.linked_pairs`."""
+    pairs = linked_pairs(g) if pairs is None else pairs
     out_deg = pairs.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("out_degree"))
     in_deg = pairs.groupBy(F.col("dst").alias("id")).agg(F.sum("n").alias("in_degree"))
     return (g.vertices.select("id").join(in_deg, "id", "left").join(out_deg, "id", "left")

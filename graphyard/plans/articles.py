@@ -14,9 +14,8 @@ from graphyard.graph import Graph, tagged_union
 from graphyard.operators import ranking, structure
 from graphyard.operators.components import component_labels
 from graphyard.operators.edges import linked_pairs
-from graphyard.operators.paths import hop_counts
 from graphyard.operators.topk import top_k, top_k_sum
-from graphyard.plans.common import most_linked, write_table, write_text
+from graphyard.plans.common import hops_from_hub, write_table, write_text
 from graphyard.session import output_dir, store
 from graphyard.sources import ingest, lines
 from graphyard.sources.graphs import article_graph, load_article_graph, table
@@ -215,11 +214,7 @@ def self_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def hub_hop_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Link steps from the most linked-to article to every article."""
-    g = _kept_graph(spark, folder)
-    hub = most_linked(structure.degrees(g))
-    if hub is None:
-        return g.vertices.select("id", F.lit(None).cast("int").alias("hops"))
-    return hop_counts(g, hub)
+    return hops_from_hub(_kept_graph(spark, folder))
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the tables

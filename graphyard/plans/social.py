@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 from graphyard.functions.text import relationship_kind
 from graphyard.graph import Graph, property_graph, tagged_union
 from graphyard.operators import messages, neighbourhoods, ranking, structure
-from graphyard.operators.paths import hop_counts
 from graphyard.operators.topk import top_k
-from graphyard.plans.common import most_linked, write_table
+from graphyard.plans.common import hops_from_hub, write_table
 from graphyard.plans.articles import tuned_top_articles
 from graphyard.session import output_dir
 from graphyard.sources.graphs import social_graph, table
@@ -124,11 +123,7 @@ def social_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 def social_hop_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Degrees of separation from the person with the most incoming relations."""
-    g = _graph(spark, folder)
-    hub = most_linked(structure.degrees(g))
-    if hub is None:
-        return g.vertices.select("id", F.lit(None).cast("int").alias("hops"))
-    return hop_counts(g, hub)
+    return hops_from_hub(_graph(spark, folder, link=False))
 
 
 def social_fill_missing(spark: SparkSession, folder: str) -> DataFrame:
