@@ -98,6 +98,23 @@ def test_nearest_vectors_are_nearly_all_found(spark):
     assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_stops_early_and_finds_nearly_all():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(20, 48))[rng.integers(0, 20, 6000)] + rng.normal(size=(6000, 48))
+    largest, ids, asks = float(np.sqrt((x * x).sum(axis=1)).max()), np.arange(6000), np.arange(0, 6000, 60)
+    blocks = [neighbours.Block(ids[i::3], x[i::3], 10, largest) for i in range(3)]
+    found: dict[int, list[tuple[float, int]]] = {}
+    for block in blocks:
+        for at, vec, score in zip(*block.search(asks, x[asks])):
+            found.setdefault(int(asks[at]), []).append((-score, int(vec)))
+    right = 0
+    for q in asks:
+        scores = (x * x[q]).sum(axis=1)
+        right += len({vec for _, vec in sorted(found[q])[:10]} & {*[i for i in np.lexsort((ids, -scores)) if i != q][:10]})
+    assert right >= 0.9 * 10 * len(asks)
+    assert sum(b.verified for b in blocks) < 0.8 * len(asks) * len(x)
+
+
 def test_pipeline_keeps_one_clean_copy(spark, data_dir, scratch):
     folder, docs = f"{data_dir}/sf0.01", None
     docs = spark.read.parquet(f"{folder}/documents.parquet")
