@@ -29,6 +29,11 @@ def _place_graph(spark, folder) -> Graph:
     return place_graph(*_tables(spark, folder))
 
 
+def _all_routes(spark, folder) -> Graph:
+    """Places and every route, for operators whose joins drop the routes to unknown places themselves."""
+    return Graph(*_tables(spark, folder))
+
+
 def _cost_graph(spark, folder) -> Graph:
     return cost_graph(*_tables(spark, folder))
 
@@ -57,14 +62,14 @@ def seed_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def triplets(spark: SparkSession, folder: str) -> DataFrame:
     """Every route between two places with both places' label and value."""
-    g = _place_graph(spark, folder)
+    g = _all_routes(spark, folder)
     return messages.flat_triplets(g, ("label", "value")).select(
         "src", "dst", "weight", "src_label", "src_value", "dst_label", "dst_value")
 
 
 def dominating_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Routes whose source holds a larger value than the destination: one spreading round."""
-    return propagation.dominating_edges(_place_graph(spark, folder), "value")
+    return propagation.dominating_edges(_all_routes(spark, folder), "value")
 
 
 def _max_messages(g: Graph) -> DataFrame:
@@ -76,12 +81,12 @@ def _max_messages(g: Graph) -> DataFrame:
 
 def aggregate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One message per place: the largest value offered to it in one spreading round."""
-    return _max_messages(_place_graph(spark, folder)).select("id", F.col("msg").cast("int"))
+    return _max_messages(_all_routes(spark, folder)).select("id", F.col("msg").cast("int"))
 
 
 def update_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Every place's value after folding in one round of maximum messages."""
-    g = _place_graph(spark, folder)
+    g = _all_routes(spark, folder)
     msgs = _max_messages(g)
     updated = messages.update_vertices(g, msgs, {"value": F.greatest(F.col("value"), F.col("msg"))})
     return updated.vertices.select("id", "value")
@@ -89,7 +94,7 @@ def update_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def relax_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Routes that would lower their destination's cost in one round, values taken as costs."""
-    g = _place_graph(spark, folder)
+    g = _all_routes(spark, folder)
     return paths.relax_edges(g, cost="value", weight="weight")
 
 
