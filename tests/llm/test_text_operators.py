@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -136,6 +137,21 @@ def test_best_segmentations_equal_brute_force():
     assert np.allclose([s for s, _ in model.encode(text)], want)
 
 
+def test_pieces_are_scored_by_their_counts(spark):
+    with open(tokens.tokenizer_path(pieces.PIECE_MODEL), "rb") as f:
+        vocabulary = f.read()
+    texts = ["The quick brown fox.", "Another quick brown fox, and the other nations.", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    own = SentencePieceProcessor(model_proto=vocabulary).encode([t or "" for t in texts])
+    counts = pieces.piece_counts(docs, vocabulary)
+    assert counts.tolist() == np.bincount(sum(own, []), minlength=len(counts)).tolist()
+    rows = pieces.segment(docs, tokens.tokenizer_path(pieces.PIECE_MODEL)).collect()
+    best = {r.doc_id: r for r in rows if r["rank"] == 1}
+    assert [best[i].pieces for i in range(4)] == own
+    assert best[0].score == pytest.approx(np.log(counts[own[0]] / counts.sum()).sum())
+    assert pieces.segment(docs.limit(0), tokens.tokenizer_path(pieces.PIECE_MODEL)).count() == 0
+
+
 def test_segmentations_decode_to_the_text(odd):
     rows = pieces.segment(odd, tokens.tokenizer_path(pieces.PIECE_MODEL)).collect()
     assert all(r.restored for r in rows)
