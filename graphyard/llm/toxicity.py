@@ -28,7 +28,6 @@ from graphyard.llm.text import fold, labelled_sample, read
 from graphyard.session import store
 
 LABELLED_ROWS = 40_000  # labelled documents to learn from, at most
-MODEL_WORDS = 20_000  # words with a score of their own, at most: those with the surest log-odds
 PRIOR_DOCS = 50.0  # weight of the prior, in documents
 SURE = 2.5  # standard errors from which log-odds count
 WORD_COST = 0.05
@@ -137,8 +136,8 @@ def _word_scores(counts: DataFrame) -> dict[str, float]:
         "word", (odds(F.col("toxic"), total.toxic) - odds(F.col("clean"), total.clean)).alias("odds"),
         F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("error"))
     sure = scored.filter(F.abs("odds") > SURE * F.col("error"))
-    best = sure.orderBy(F.desc(F.abs(F.col("odds") / F.col("error"))), "word").limit(MODEL_WORDS)
-    return {r.word: r.odds - LEAST_ODDS for r in best.collect()}
+    # A word is only sure when several labelled documents hold it, so the sample bounds their number.
+    return {r.word: r.odds - LEAST_ODDS for r in sure.select("word", "odds").collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, learns: Column | None = None) -> ToxicityModel:
