@@ -9,7 +9,7 @@ import pytest
 from graphyard.operators import neighbourhoods, paths
 from graphyard.operators.edges import crowded_ends, join_end
 from graphyard.session import store
-from tests.helpers import as_map, graph, weighted
+from tests.helpers import as_map, bytes_moved, graph, weighted
 
 
 def random_edges(seed, n=40, m=160):
@@ -46,6 +46,14 @@ def test_suggestions(spark, seed):
     assert {tuple(r) for r in neighbourhoods.suggestions(g, 3).collect()} == want
 
 
+def test_suggestions_do_not_store_the_paths_through_a_hub(spark):
+    n = 700
+    g = graph(spark, [(i,) for i in range(2 * n + 1)], [(i, 2 * n) for i in range(n)] + [(2 * n, n + i) for i in range(n)], "id long", "src long, dst long")
+    found = []
+    assert bytes_moved(spark, lambda: found.extend(neighbourhoods.suggestions(g, 2).collect())) < n * n / 2
+    assert {tuple(r) for r in found} == {(i, n + j, 1) for i in range(n) for j in range(2)}
+
+
 def test_communities(spark):
     g, arcs = social(spark, 3)
     near = defaultdict(set)
