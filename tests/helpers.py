@@ -17,6 +17,15 @@ def weighted(spark, edges, ids=None):
     return graph(spark, [(i,) for i in ids], edges, "id long", "src long, dst long, weight long")
 
 
+def many_links(spark, n=20_000):
+    """A graph of ``n`` vertices with long names as ids and four edges from each, one of them to the same hub."""
+    def name(i):
+        return f"concat('a vertex with the number ', ({i}) % {n})"
+    vertices = spark.range(n).selectExpr(f"{name('id')} AS id")
+    edges = spark.range(4 * n).selectExpr(f"{name('id')} AS src", f"{name(f'IF(id < {n}, 7, pmod(hash(id), {n}))')} AS dst")
+    return Graph(vertices, edges)
+
+
 def as_map(df, key="id", value=None):
     rows = df.collect()
     if value is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from graphyard.graph import Graph, property_graph
 from graphyard.operators import ranking
 from graphyard.operators.topk import top_k, top_k_sum
-from tests.helpers import as_map, close, graph
+from tests.helpers import as_map, bytes_moved, close, graph, many_links
 
 PEOPLE = [("a", "Alice", 34), ("b", "Bob", 36), ("c", "Charlie", 30), ("d", "David", 29),
           ("e", "Esther", 32), ("f", "Fanny", 36), ("g", "Gabby", 60)]
@@ -158,3 +158,13 @@ def test_extrapolation_saves_half_the_rounds(spark):
     got = as_map(ranking.pagerank_until_converged(g, 0.85, rounds=rounds), value="pagerank")
     assert rounds[0] <= plain / 2
     assert all(close(got[i], ranks[i] * n / ranks.sum(), rel=1e-6) for i in range(n))
+
+
+def test_converging_ranks_move_few_bytes(spark):
+    g = many_links(spark)
+    assert bytes_moved(spark, lambda: ranking.pagerank_until_converged(g).count()) < 18_000_000
+
+
+def test_the_grid_of_settings_moves_few_bytes(spark):
+    g = many_links(spark)
+    assert bytes_moved(spark, lambda: ranking.score_grid(ranking.pagerank_snapshots(g)).collect()) < 18_000_000
