@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from graphyard.graph import Graph, tagged_union
 from graphyard.operators import ranking, structure
 from graphyard.operators.components import component_labels
-from graphyard.operators.edges import linked_pairs
+from graphyard.operators.edges import join_end, linked_pairs, numbered
 from graphyard.operators.topk import top_k, top_k_sum
 from graphyard.plans.common import hops_from_hub, write_table, write_text
 from graphyard.session import output_dir, store
@@ -167,9 +167,13 @@ def link_degrees(spark: SparkSession, folder: str) -> DataFrame:
 def article_components(spark: SparkSession, folder: str) -> DataFrame:
     """Islands of articles joined by links in either direction, with their sizes."""
     g = _kept_graph(spark, folder)
-    labels = store(component_labels(linked_pairs(g)), tag="components")
-    islands = g.vertices.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-    return islands.join(islands.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("id", "component", "size")
+    vertices, links = numbered(g)
+    labels = component_labels(links).withColumnRenamed("id", "number")
+    islands = store(vertices.join(labels, "number", "left").select("id", F.coalesce("component", "number").alias("number")), tag="components")
+    # The smallest number of an island is that of its smallest id.
+    sizes = store(islands.groupBy("number").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size")), tag="component_sizes")
+    return join_end(islands.withColumnRenamed("id", "article"), "number", sizes.withColumnRenamed("number", "id")).select(
+        F.col("article").alias("id"), "component", "size")
 
 
 def article_link_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
