@@ -9,7 +9,7 @@ import pytest
 from graphyard.operators import neighbourhoods, paths
 from graphyard.operators.edges import crowded_ends, join_end
 from graphyard.session import store
-from tests.helpers import as_map, bytes_moved, graph, weighted
+from tests.helpers import as_map, bytes_moved, graph, many_links, weighted
 
 
 def random_edges(seed, n=40, m=160):
@@ -67,6 +67,11 @@ def test_communities(spark):
     assert as_map(neighbourhoods.communities(g, 3), value="community") == state
 
 
+def test_communities_move_few_bytes(spark):
+    g = many_links(spark)
+    assert bytes_moved(spark, lambda: neighbourhoods.communities(g).count()) < 18_000_000
+
+
 def test_offers_lead_to_the_cheapest_costs(spark):
     rng = random.Random(4)
     edges = [(a, b, rng.randrange(20)) for a, b in random_edges(4)]
