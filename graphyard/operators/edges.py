@@ -61,19 +61,20 @@ def between_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return store(join_end(from_vertex, "dst", ids), tag="known_edges")
 
 
-def numbered(g: Graph, parts: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The vertices of ``g``, stored as ``id, number``, and ``src, dst`` of its edges between vertices as such numbers.
+def numbered(g: Graph, parts: int | None = None, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The vertices of ``g``, stored as ``id, number``, and ``src, dst`` of its edges between vertices as such numbers, with
+    the edge columns ``keep``.
 
     Numbers order vertices like their ids. They are no more than a few bytes in a shuffle, so it pays to use them where edges are
     shuffled often. Their lowest 33 bits count from 0 in each of at most ``parts`` ranges of ids. Hubs are spread over all tasks.
     """
-    edges, ids = g.edges.select("src", "dst"), g.vertices.select("id")
+    edges, ids = g.edges.select("src", "dst", *keep), g.vertices.select("id")
     ranges = ids.repartitionByRange(parts or shuffle_partitions(ids.sparkSession), "id").sortWithinPartitions("id")
     vertices = store(ranges.select("id", F.monotonically_increasing_id().alias("number")), tag="numbered_vertices")
     crowded = crowded_ends(edges, "dst")
-    known = join_end(edges, "src", vertices.withColumnRenamed("number", "a")).select("dst", "a")
+    known = join_end(edges, "src", vertices.withColumnRenamed("number", "a")).select("dst", "a", *keep)
     known = join_end(known, "dst", vertices.withColumnRenamed("number", "b"), crowded=crowded, search=False)
-    return vertices, known.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return vertices, known.select(F.col("a").alias("src"), F.col("b").alias("dst"), *keep)
 
 
 def linked_pairs(g: Graph, by: Sequence[str] = ()) -> DataFrame:

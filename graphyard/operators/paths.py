@@ -1,8 +1,8 @@
 """Single- and multi-source traversal: hop counts, cheapest costs and cheapest routes.
 
-All of them are :func:`graphyard.operators.fixpoint.propagate` with a different label:
+Hops, and costs where no cycle can have a negative weight, are found by :class:`graphyard.operators.distances.CostBlocks`.
+The others are :func:`graphyard.operators.fixpoint.propagate` with a different label:
 
-* hops: an integer, extended by one per edge (breadth-first search);
 * cost: a 64-bit sum of weights (Bellman-Ford, so zero and negative weights are allowed);
 * route: ``(cost, hops, path)``, compared in that order, so among cheapest routes the one with
   fewest edges wins, then the smallest id sequence. Extending a route by one edge preserves
@@ -28,11 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphyard.graph import Graph, check_vertex_ids
+from graphyard.operators.distances import CostBlocks
 from graphyard.operators.edges import EdgeIndex, crowded_ends, join_end
 from graphyard.operators.fixpoint import NegativeCycleError, propagate
 from graphyard.session import store, store_measured
 
 NEGATIVE_CYCLE = "a cycle of negative total weight is reachable from the source"
+FEW_SOURCES = 64  # up to so many, each vertex has a place for its cost from every source
 
 
 def smallest_id(vertices: DataFrame) -> DataFrame:
@@ -85,10 +87,6 @@ def relax_edges(g: Graph, cost: str = "cost", weight: str = "weight", path: str
             .select("src", "dst", F.col("offer").alias("cost"), *extended))
 
 
-def _hop_label() -> Column:
-    return F.col("label") + F.lit(1)
-
-
 def _cost_label(weight: str):
     return lambda: F.col("label") + F.col(weight)
 
@@ -110,13 +108,12 @@ def _vertex_count(g: Graph) -> int:
     return g.vertices.count()
 
 
-def hop_counts(g: Graph, source, index: EdgeIndex | None = None) -> DataFrame:
+def hop_counts(g: Graph, source) -> DataFrame:
     """``id, hops``: the fewest edges from ``source`` to each vertex (NULL if unreachable)."""
     check_vertex_ids(g)
-    g = g.linked()
-    src = source_rows(g.vertices, source)
-    idx = index or EdgeIndex(g.edges.select("src", "dst"))
-    reached = propagate(idx, _seed(src, F.lit(0)), _hop_label, order="min")
+    start = source_rows(g.vertices, source).first()["id"]
+    steps = g.with_edges(g.edges.select("src", "dst", F.lit(1).cast("bigint").alias("step")))
+    reached = CostBlocks(steps, "step", [start]).costs()
     return (g.vertices.select("id").join(reached, "id", "left")
             .select("id", F.col("label").cast("int").alias("hops")))
 
@@ -153,6 +150,11 @@ def reached_costs(g: Graph, sources: DataFrame, weight: str = "weight",
     that each round has changed.
     """
     check_vertex_ids(g)
+    if index is None and max_iter is None and trace is None and not _cycle_possible(g.edges, weight):
+        starts = [r["id"] for r in sources.select("id").distinct().limit(FEW_SOURCES + 1).collect()]
+        if len(starts) <= FEW_SOURCES:
+            found = CostBlocks(g, weight, starts).costs()
+            return found.select(*([F.col("source").alias(group)] if group else []), "id", "label")
     g = g.linked()
     idx = index or EdgeIndex(g.edges.select("src", "dst", weight))
     n = max(_vertex_count(g), 1)

@@ -24,15 +24,16 @@ BLOCK_VERTICES, BLOCK_EDGES = 1 << 20, 1 << 22  # about how many a block holds a
 POSITION = (1 << 33) - 1  # the low bits of a vertex's number; those above are its block
 
 
-def _pack(edges: pd.DataFrame) -> pd.DataFrame:
-    """The edges (``a, b, n``) that leave one block as one row of arrays for each block that they lead to."""
+def pack(edges: pd.DataFrame, kind: str = "int32") -> pd.DataFrame:
+    """The edges (``a, b, n``) that leave one block as one row of arrays for each block that they lead to; ``n`` gets the type ``kind``."""
     edges = edges.sort_values(["b", "a"])
     a, b, n = (edges[c].to_numpy() for c in ("a", "b", "n"))
     to, rows = b >> 33, []
     cuts = np.flatnonzero(np.diff(to, prepend=-1, append=-1))
     for i, j in zip(cuts, cuts[1:]):
         starts = np.flatnonzero(np.diff(b[i:j], prepend=-1))
-        rows.append((edges["block"].iloc[0], to[i], *((x & POSITION).astype("int32").tobytes() for x in (a[i:j], n[i:j], starts, b[i:j][starts]))))
+        rows.append((edges["block"].iloc[0], to[i], (a[i:j] & POSITION).astype("int32").tobytes(), n[i:j].astype(kind).tobytes(),
+                     starts.astype("int32").tobytes(), (b[i:j][starts] & POSITION).astype("int32").tobytes()))
     return pd.DataFrame(rows, columns=["block", "target", "sources", "n", "starts", "ends"])
 
 
@@ -67,7 +68,7 @@ class Spreader:
         self.vertices, known = numbered(g, blocks)
         block = F.shiftright("src", 33).cast("int").alias("block")
         counted = known.select(block, F.col("src").alias("a"), F.col("dst").alias("b")).repartition(self.partitions, "block").groupBy("block", "a", "b").agg(F.count(F.lit(1)).alias("n"))
-        self.edges = store(counted.groupBy("block").applyInPandas(_pack, "block int, target int, sources binary, n binary, starts binary, ends binary"),
+        self.edges = store(counted.groupBy("block").applyInPandas(lambda edges: pack(edges), "block int, target int, sources binary, n binary, starts binary, ends binary"),
                            ["block"], self.partitions, tag="edge_blocks")
         self.sizes = store(self.vertices.groupBy(F.shiftright("number", 33).cast("int").alias("block")).agg(F.count(F.lit(1)).cast("int").alias("size")),
                            ["block"], self.partitions, tag="block_sizes")

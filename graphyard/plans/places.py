@@ -35,7 +35,7 @@ def _all_routes(spark, folder) -> Graph:
 
 
 def _cost_graph(spark, folder) -> Graph:
-    return cost_graph(*_tables(spark, folder))
+    return cost_graph(*_tables(spark, folder), link=False)
 
 
 def place_graph_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -202,7 +202,7 @@ def top_k_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_hop_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest routes from the source to every place, ignoring costs."""
-    g = _place_graph(spark, folder)
+    g = _all_routes(spark, folder)
     return paths.hop_counts(g, smallest(g.vertices))
 
 

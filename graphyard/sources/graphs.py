@@ -41,9 +41,11 @@ def place_graph(places: DataFrame, routes: DataFrame) -> Graph:
     return Graph(places, routes).linked()
 
 
-def cost_graph(places: DataFrame, routes: DataFrame) -> Graph:
-    """The place graph without routes whose weight is NULL, weights widened to 64 bits."""
-    g = place_graph(places, routes.where(F.col("weight").isNotNull()))
+def cost_graph(places: DataFrame, routes: DataFrame, link: bool = True) -> Graph:
+    """The place graph without routes whose weight is NULL, weights widened to 64 bits. Without ``link`` it still has the
+    routes to unknown places, for operators that drop them themselves."""
+    known = routes.where(F.col("weight").isNotNull())
+    g = place_graph(places, known) if link else Graph(places, known)
     return g.with_edges(g.edges.withColumn("weight", F.col("weight").cast("bigint")))
 
 

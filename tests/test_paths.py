@@ -194,3 +194,13 @@ def test_relaxing_edges_extends_routes(spark):
               "id long, cost long, path array<long>", "src long, dst long, weight long")
     rows = {tuple(map(str, r)) for r in paths.relax_edges(g, path="path").collect()}
     assert rows == {("1", "2", "3", "[1, 2]"), ("2", "3", "6", "[1, 2, 3]")}
+
+
+def test_costs_from_several_sources_match_single_searches(spark):
+    rnd = random.Random(11)
+    edges = [(rnd.randrange(60), rnd.randrange(60), rnd.choice([0, 1, 4, 3_000_000_000])) for _ in range(200)]
+    edges += [*edges[:5], (0, 61, -7), (3, 99, 1), (99, 4, 0)]  # 60 and 61 lead nowhere, and 99 is no vertex
+    g = weighted(spark, edges, ids=list(range(62)))
+    known = [e for e in edges if 99 not in e[:2]]
+    got = {tuple(r) for r in paths.multi_source_costs(g, spark.createDataFrame([(0,), (3,), (60,)], "id long")).collect()}
+    assert got == {(s, v, cost[0]) for s in (0, 3, 60) for v, cost in _dijkstra(62, known, s).items()}
