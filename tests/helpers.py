@@ -37,16 +37,26 @@ def close(a, b, rel=1e-9, abs_tol=1e-9):
     return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
 
 
-def bytes_moved(spark, job):
-    """How many bytes the tasks of ``job()`` shuffled, spilled and wrote, from the session's event log."""
+def _measured(spark, job, amount):
+    """What ``amount`` of their metrics adds up to over the tasks of ``job()``, from the session's event log."""
     folder = pathlib.Path(spark.conf.get("spark.eventLog.dir").removeprefix("file://"))
     log = next(folder.glob(f"{spark.sparkContext.applicationId}*"))
 
     def total():
         tasks = [json.loads(line).get("Task Metrics") for line in log.read_text().splitlines() if "SparkListenerTaskEnd" in line]
-        return sum(m["Shuffle Write Metrics"]["Shuffle Bytes Written"] + m["Disk Bytes Spilled"] + m["Output Metrics"]["Bytes Written"] for m in tasks if m)
+        return sum(amount(m) for m in tasks if m)
 
     before = total()
     job()
     time.sleep(1)  # the log is written a moment later
     return total() - before
+
+
+def bytes_moved(spark, job):
+    """How many bytes the tasks of ``job()`` shuffled, spilled and wrote."""
+    return _measured(spark, job, lambda m: m["Shuffle Write Metrics"]["Shuffle Bytes Written"] + m["Disk Bytes Spilled"] + m["Output Metrics"]["Bytes Written"])
+
+
+def rows_read(spark, job):
+    """How many rows the tasks of ``job()`` read from tables."""
+    return _measured(spark, job, lambda m: m["Input Metrics"]["Records Read"])

@@ -10,7 +10,7 @@ from graphyard.graph import Graph
 from graphyard.operators import labels, paths
 from graphyard.operators.edges import EdgeIndex
 from graphyard.operators.fixpoint import NegativeCycleError
-from tests.helpers import as_map, graph, weighted
+from tests.helpers import as_map, graph, rows_read, weighted
 
 F2_EDGES = [(1, 2, 4), (1, 3, 2), (2, 3, 5), (2, 4, 10), (3, 5, 3), (5, 4, 4), (4, 6, 11)]
 F2_LABELS = [(1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "E"), (6, "F")]
@@ -204,3 +204,12 @@ def test_costs_from_several_sources_match_single_searches(spark):
     known = [e for e in edges if 99 not in e[:2]]
     got = {tuple(r) for r in paths.multi_source_costs(g, spark.createDataFrame([(0,), (3,), (60,)], "id long")).collect()}
     assert got == {(s, v, cost[0]) for s in (0, 3, 60) for v, cost in _dijkstra(62, known, s).items()}
+
+
+def test_later_rounds_read_no_edges_as_rows(spark):
+    # Twelve vertices in a circle, with 10,000 edges from each to the next.
+    g = Graph(spark.range(12), spark.range(120_000).selectExpr("id % 12 AS src", "(id + 1) % 12 AS dst"))
+    hops = {}
+    read = rows_read(spark, lambda: hops.update(as_map(paths.hop_counts(g, 0), value="hops")))
+    assert hops == {i: i for i in range(12)}
+    assert read < 1_200_000  # twelve rounds over all edges would read more
