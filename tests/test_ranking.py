@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from graphyard.graph import Graph, property_graph
 from graphyard.operators import ranking
+from graphyard.operators.spreading import Spreader
 from graphyard.operators.topk import top_k, top_k_sum
 from tests.helpers import as_map, bytes_moved, close, graph, many_links
 
@@ -168,3 +169,15 @@ def test_converging_ranks_move_few_bytes(spark):
 def test_the_grid_of_settings_moves_few_bytes(spark):
     g = many_links(spark)
     assert bytes_moved(spark, lambda: ranking.score_grid(ranking.pagerank_snapshots(g)).collect()) < 18_000_000
+
+
+def test_ranks_are_mixed_without_joining_vectors(spark):
+    spreader = Spreader(Graph(spark.range(6), spark.createDataFrame([(0, 1), (1, 2), (2, 0), (3, 0)], "src long, dst long")))
+    vectors = [spreader.constant(1.0)]
+    for _ in range(3):
+        vectors.append(spreader.spread(vectors[-1]))
+    best = spreader.largest(vectors, [[0.0, 1.0, 0.0, 0.0], [1.0, 0.0, 0.0, 2.0]], 6)
+    for found in (best, spreader.mixed(vectors, [[1.0] * 4])):
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["value"] for r in best.where("mix = 0").collect()) == [0.0, 0.0, 0.0, 1.0, 1.0, 2.0]
+    assert spreader.totals(vectors).tolist() == [6.0, 4.0, 4.0, 4.0]
