@@ -31,8 +31,15 @@ def shuffle_partitions(spark) -> int:
 def crowded_ends(edges: DataFrame, end: str) -> DataFrame | None:
     """The ids that stand at ``end`` of more than one partition's share of ``edges``, a stored table: at most as many
     as there are partitions. None if there are none."""
-    most = max(edges.count() // shuffle_partitions(edges.sparkSession), 1)
-    crowded, (n,) = store_measured(edges.groupBy(end).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(end),
+    partitions = shuffle_partitions(edges.sparkSession)
+    # Counted by parts of the ids first, so that only edges in a part with enough of them for a hub are shuffled by id.
+    part = F.pmod(F.xxhash64(end), F.lit(16 * partitions))
+    counts = dict(edges.groupBy(part).count().collect())
+    most = max(sum(counts.values()) // partitions, 1)
+    full = [p for p, n in counts.items() if n > most]
+    if not full:
+        return None
+    crowded, (n,) = store_measured(edges.where(part.isin(full)).groupBy(end).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(end),
                                    [F.count(F.lit(1))], tag="crowded_ends")
     return crowded if n else None
 

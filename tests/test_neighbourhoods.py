@@ -103,3 +103,11 @@ def test_a_hub_is_joined_where_its_edges_are(spark):
     values = spark.createDataFrame([(7, "hub"), (1, "one")], "id long, name string")
     assert Counter(r.name for r in join_end(edges, "dst", values, "left").collect()) == {"hub": 100, "one": 1, None: 4}
     assert join_end(edges, "dst", values).count() == 101
+
+
+def test_hubs_are_found_without_shuffling_all_ids(spark):
+    edges = store(spark.range(300_000).selectExpr("id AS src", "IF(id % 2 = 0, 7, id * 1000003) AS dst"))
+    found = []
+    assert bytes_moved(spark, lambda: found.extend(crowded_ends(edges, "dst").collect())) < 300_000
+    assert [r.dst for r in found] == [7]
+    assert crowded_ends(edges, "src") is None
