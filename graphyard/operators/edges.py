@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from graphyard.graph import Graph
 from graphyard.session import store, store_measured
@@ -68,6 +69,18 @@ def between_vertices(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return store(join_end(from_vertex, "dst", ids), tag="known_edges")
 
 
+def short_id(table: DataFrame, column: str) -> Column:
+    """``column`` in a form that takes fewer bytes in a shuffle and is equal for equal ids only: text that is just how a positive
+    64-bit number is written becomes that number. Other text and other types stay as they are."""
+    text = F.col(column)
+    if table.schema[column].dataType != StringType():
+        return text
+    # Text of other forms is never cast: numbers out of range would be slow to refuse, and a cast ignores white space.
+    is_number = text.rlike(r"^[1-9][0-9]{0,18}\z") & ((F.length(text) < 19) | (text <= str(2 ** 63 - 1)))
+    parts = F.struct(F.when(is_number, text.cast("bigint")).alias("number"), F.when(~is_number, text).alias("text"))
+    return F.when(text.isNotNull(), parts).alias(column)
+
+
 def numbered(g: Graph, parts: int | None = None, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The vertices of ``g``, stored as ``id, number``, and ``src, dst`` of its edges between vertices as such numbers, with
     the edge columns ``keep``.
@@ -75,12 +88,14 @@ def numbered(g: Graph, parts: int | None = None, keep: Sequence[str] = ()) -> tu
     Numbers order vertices like their ids. They are no more than a few bytes in a shuffle, so it pays to use them where edges are
     shuffled often. Their lowest 33 bits count from 0 in each of at most ``parts`` ranges of ids. Hubs are spread over all tasks.
     """
-    edges, ids = g.edges.select("src", "dst", *keep), g.vertices.select("id")
+    ids = g.vertices.select("id")
+    edges = g.edges.select(short_id(g.edges, "src"), short_id(g.edges, "dst"), *keep)
     ranges = ids.repartitionByRange(parts or shuffle_partitions(ids.sparkSession), "id").sortWithinPartitions("id")
     vertices = store(ranges.select("id", F.monotonically_increasing_id().alias("number")), tag="numbered_vertices")
+    short = vertices.select(short_id(vertices, "id"), "number")
     crowded = crowded_ends(edges, "dst")
-    known = join_end(edges, "src", vertices.withColumnRenamed("number", "a")).select("dst", "a", *keep)
-    known = join_end(known, "dst", vertices.withColumnRenamed("number", "b"), crowded=crowded, search=False)
+    known = join_end(edges, "src", short.withColumnRenamed("number", "a")).select("dst", "a", *keep)
+    known = join_end(known, "dst", short.withColumnRenamed("number", "b"), crowded=crowded, search=False)
     return vertices, known.select(F.col("a").alias("src"), F.col("b").alias("dst"), *keep)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from graphyard.graph import Graph, property_graph
 from graphyard.operators import ranking
+from graphyard.operators.edges import numbered
 from graphyard.operators.spreading import Spreader
 from graphyard.operators.topk import top_k, top_k_sum
 from tests.helpers import as_map, bytes_moved, close, graph, many_links
@@ -181,3 +182,23 @@ def test_ranks_are_mixed_without_joining_vectors(spark):
         assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(r["value"] for r in best.where("mix = 0").collect()) == [0.0, 0.0, 0.0, 1.0, 1.0, 2.0]
     assert spreader.totals(vectors).tolist() == [6.0, 4.0, 4.0, 4.0]
+
+
+def test_ids_that_look_like_the_same_number_stay_apart(spark):
+    ids = ["7", "07", " 7", "7 ", "7\n", "+7", "7.0", "-7", "0", "", "9223372036854775807", "9223372036854775808", "99999999999999999999", "\u0667"]
+    vertices, edges = numbered(graph(spark, [(i,) for i in ids], [(i, j) for i in ids for j in [i, "7"]] + [("8", "7"), (None, "7")], "id string", "src string, dst string"))
+    name = {r["number"]: r["id"] for r in vertices.collect()}
+    assert sorted((name[r["src"]], name[r["dst"]]) for r in edges.collect()) == sorted((i, j) for i in ids for j in [i, "7"])
+
+
+def test_numbers_as_ids_are_shuffled_as_numbers(spark):
+    def name(i):
+        return f"CAST(1000000000000000000 + abs(xxhash64({i})) % 1000000000000000000 AS string)"
+    g = Graph(spark.range(20_000).selectExpr(f"{name('id')} AS id"), spark.range(80_000).selectExpr(f"{name('id % 20000')} AS src", f"{name('id * 7 % 20000')} AS dst"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        moved = bytes_moved(spark, lambda: numbered(g)[1].count())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert moved < 3_900_000
