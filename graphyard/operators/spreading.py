@@ -138,7 +138,9 @@ class Spreader:
         return self.by_block(vectors).applyInPandas(pick, "mix int, value double")
 
     def mixed(self, vectors: Sequence[DataFrame], weights: Sequence[Sequence[float]]) -> DataFrame:
-        """``id, r0, r1, ...``: for each list of ``weights`` the sum of the weighted ``vectors``."""
+        """``id, r0, r1, ...``: for each list of ``weights`` the sum of the weighted ``vectors``. Those without weight are not read."""
+        used = [i for i in range(len(vectors)) if any(w[i] for w in weights)]
+        vectors, weights = [vectors[i] for i in used], [[w[i] for i in used] for w in weights]
         names = [f"r{i}" for i in range(len(weights))]
 
         def name(values, vertices):

@@ -184,6 +184,14 @@ def test_ranks_are_mixed_without_joining_vectors(spark):
     assert spreader.totals(vectors).tolist() == [6.0, 4.0, 4.0, 4.0]
 
 
+def test_unused_vectors_are_not_read(spark):
+    spreader = Spreader(Graph(spark.range(3), spark.createDataFrame([(0, 1), (1, 2)], "src long, dst long")))
+    vectors = [spreader.constant(float(i)) for i in range(4)]
+    found = spreader.mixed(vectors, [[0.0, 1.0, 0.0, 0.0], [0.0, 1.0, 2.0, 0.0]])
+    assert {f.split("/")[-2] for f in found.inputFiles() if "_vector_" in f} == {f.split("/")[-2] for v in vectors[1:3] for f in v.inputFiles()}
+    assert sorted(tuple(r) for r in found.collect()) == [(i, 1.0, 5.0) for i in range(3)]
+
+
 def test_ids_that_look_like_the_same_number_stay_apart(spark):
     ids = ["7", "07", " 7", "7 ", "7\n", "+7", "7.0", "-7", "0", "", "9223372036854775807", "9223372036854775808", "99999999999999999999", "\u0667"]
     vertices, edges = numbered(graph(spark, [(i,) for i in ids], [(i, j) for i in ids for j in [i, "7"]] + [("8", "7"), (None, "7")], "id string", "src string, dst string"))
